@@ -56,10 +56,7 @@ def clean_numeric_text(c: Column | str) -> Column:
 def placeholders_to_null(c: Column | str) -> Column:
     """NULL for text starting with an em dash, exactly 'N/A' or '-', or blank."""
     s = _col(c)
-    is_placeholder = (
-        s.startswith("—") | (s == "N/A") | (s == "-") | (unicode_strip(s) == "")
-    )
-    return F.when(~is_placeholder, s)
+    return F.when(~s.rlike(rf"(?s)^(—.*|N/A|-|{_WS}*)$"), s)
 
 
 # A finite decimal number as Python's float() reads it (sign, digits with an
@@ -71,4 +68,4 @@ def to_number_or_null(c: Column | str) -> Column:
     """Parse a finite decimal number as double; anything else is NULL."""
     s = _col(c)
     v = F.when(s.rlike(_NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(F.abs(v) <= F.lit(1.7976931348623157e308), v)
