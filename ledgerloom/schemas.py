@@ -79,3 +79,15 @@ INPUT_SCHEMAS = {
     "gdp_staging": GDP_STAGING,
     "gdp_history": GDP_HISTORY,
 }
+
+CONTACT_HISTORY = T.StructType([
+    T.StructField("customer_history_key", T.LongType()),
+    T.StructField("customer_id", T.IntegerType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("phone", T.StringType()),
+    T.StructField("country_name", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()),
+    T.StructField("is_current", T.BooleanType()),
+])
