@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Characters Python's str.strip() removes: Unicode White_Space plus the ASCII
 # separators 0x1C-0x1F.  Java's \s with UNICODE_CHARACTER_CLASS misses those four.
 _WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,12 +56,12 @@ def clean_numeric_text(c: Column | str) -> Column:
 def placeholders_to_null(c: Column | str) -> Column:
     """NULL for text starting with an em dash, exactly 'N/A' or '-', or blank."""
     s = _col(c)
-    return F.when(~s.rlike(rf"(?s)^(—.*|N/A|-|{_WS}*)$"), s)
+    return F.when(~s.rlike(rf"(?s)^(—.*|N/A|-|{_WS}*)\z"), s)
 
 
 # A finite decimal number as Python's float() reads it (sign, digits with an
 # optional fraction, optional exponent); 'nan', 'inf' and Java's '12d' excluded.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def to_number_or_null(c: Column | str) -> Column:
@@ -69,3 +69,6 @@ def to_number_or_null(c: Column | str) -> Column:
     s = _col(c)
     v = F.when(s.rlike(_NUMBER), s.try_cast("double"))
     return F.when(F.abs(v) <= F.lit(1.7976931348623157e308), v)
+
+# Java's '$' also matches before a final line terminator, so patterns here end
+# with '\z' (the very end of the text) wherever the whole value must match.
