@@ -111,11 +111,12 @@ def master_sales_from_lines(
         lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
             "order_id", "customer_id", "product_id", "quantity", "unit_price",
             "line_amount", "order_date", "delivery_date",
+            days.alias("days_to_deliver"), delivery_status(days).alias("delivery_status"),
         )
     )
+    # Per-line columns are computed before the joins, once per line rather than per report row.
     return (
-        facts.join(broadcast_if_small(people), "customer_id")
-        .join(broadcast_if_small(products), "product_id")
-        .select("*", days.alias("days_to_deliver"), delivery_status(days).alias("delivery_status"))
+        facts.join(broadcast_if_small(products), "product_id")
+        .join(broadcast_if_small(people), "customer_id")
         .select(*MASTER_COLUMNS)
     )
