@@ -1,66 +1,51 @@
-"""Surrogate keys that are dense (start+1 .. start+n), repeatable and computed in parallel.
-
-A global ``row_number()`` runs in one task, and ``monotonically_increasing_id``
-depends on partitioning, so a retried task could hand out different numbers.
-Instead rows are spread over a fixed number of buckets by a hash of their own
-content, numbered inside each bucket in a total order of their columns, and
-shifted by the running count of the buckets before them.  Keys are a pure
-function of the data: any partitioning, rerun or task retry gives the same keys.
-
-The bucket counts come from the numbered rows themselves (the window output is
-already partitioned by bucket, so counting needs no extra shuffle), and the
-offset table has exactly ``buckets`` rows, so broadcasting it is always safe.
+"""Dense surrogate keys (start+1 .. start+n) assigned in parallel, without sorting.
+
+A global ``row_number()`` runs in one task.  Here each row is tagged with
+``monotonically_increasing_id()`` (its partition index and its position in
+that partition) and the tagged rows are written once as Parquet into the
+session's shared checkpoint folder.  The written table fixes every tag, so a
+small table of row counts per partition (one row per input partition) gives
+each partition its offset, and the key is start + offset + position + 1.
+
+No shuffle or sort of the rows is needed; the write is the only full pass.
+A retried write task commits one attempt per partition, so positions within a
+partition are always 0..n-1 and keys stay unique and dense after executor
+loss.  Every later use reads the written rows, so a dimension's keys never
+change between the fact that references them and the dimension itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.sources.storage import new_run_id, store_path
 
+_POSITION_BITS = 33  # monotonically_increasing_id keeps the position in the low 33 bits
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
-    try:
-        return max(int(conf), 1)
-    except ValueError:
-        return DEFAULT_BUCKETS
 
+def assign_surrogate_keys(df: DataFrame, key_name: str, start: int | Column = 0) -> DataFrame:
+    """Return ``df`` with ``key_name`` = distinct integers start+1 .. start+count(df), as bigint, first.
 
-def assign_surrogate_keys(
-    df: DataFrame,
-    key_name: str,
-    order_cols: Sequence[str] | None = None,
-    start: int | Column = 0,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Add ``key_name`` = distinct integers start+1 .. start+count(df), as bigint.
-
-    ``order_cols`` (default: all columns) fixes the numbering inside a bucket;
-    rows equal in all of them are interchangeable, so which copy gets which
-    number does not change the result.  ``start`` may be a literal or a scalar
-    column (for example the maximum existing key of a previous load).
+    ``start`` may be a literal or a scalar column (for example the maximum
+    existing key of a previous load).
     """
-    cols = list(order_cols or df.columns)
-    n_buckets = _bucket_count(df, buckets)
-    bucket = "__key_bucket"
-    rn = "__key_rn"
-    ordered = [F.col(c).asc_nulls_first() for c in cols]
-    numbered = (
-        df.withColumn(bucket, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)))
-        .withColumn(rn, F.row_number().over(Window.partitionBy(bucket).orderBy(*ordered)))
-    )
-    sizes = numbered.groupBy(bucket).agg(F.max(rn).alias("__n"))
+    spark = df.sparkSession
+    tag = "__key_tag"
+    path = store_path(spark, "keys", new_run_id(key_name))
+    df.withColumn(tag, F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
+    part = F.shiftrightunsigned(F.col(tag), _POSITION_BITS)
+    pos = F.col(tag).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    sizes = tagged.groupBy(part.alias("__part")).agg(F.count("*").alias("__n"))
     offsets = sizes.select(
-        bucket,
-        (F.sum("__n").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, subset=["__off"])
+        "__part",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
+    )
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    keyed = numbered.join(F.broadcast(offsets), bucket, "inner")
-    key = (start_col + F.col("__off") + F.col(rn)).cast("bigint").alias(key_name)
+    keyed = tagged.join(broadcast_if_small(offsets), part == F.col("__part"))
+    key = (start_col + F.col("__off") + pos + F.lit(1)).cast("bigint").alias(key_name)
     return keyed.select(key, *[F.col(c) for c in df.columns])

@@ -55,13 +55,17 @@ def test_performance_view_keys_follow_fact(spark, small_dir):
     assert perf.filter(F.col("days_to_deliver").isNull() & (F.col("delivery_status") != "Delayed")).count() == 0
 
 
-def test_keys_do_not_depend_on_partitioning(spark):
+def test_keys_are_dense_under_any_partitioning(spark):
+    # Made-up rows with repeats and NULLs.
     rows = [(i % 7, f"n{i % 5}" if i % 3 else None) for i in range(200)] + [(1, "n1")] * 5
     df = spark.createDataFrame(rows, "a int, b string")
-    one = assign_surrogate_keys(df.coalesce(1), "k", buckets=5).collect()
-    many = assign_surrogate_keys(df.repartition(13), "k", buckets=5).collect()
-    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
-    _assert_dense(assign_surrogate_keys(df, "k", start=100), "k", start=100)
+    for shaped in (df.coalesce(1), df.repartition(13), df.repartition(3, "a")):
+        keyed = assign_surrogate_keys(shaped, "k", start=100)
+        _assert_dense(keyed, "k", start=100)
+        assert sorted(map(tuple, keyed.drop("k").collect()), key=str) == sorted(rows, key=str)
+        # the keyed rows are fixed once written: reading them twice gives the same keys
+        assert sorted(map(tuple, keyed.collect()), key=str) == sorted(map(tuple, keyed.collect()), key=str)
+    assert assign_surrogate_keys(df.limit(0), "k").count() == 0
 
 
 def test_incremental_product_keys_keep_first_load(spark, small_dir):
