@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import new_run_id, store_path
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the position in the low 33 bits
@@ -46,6 +45,7 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, start: int | Column = 0)
         ).alias("__off"),
     )
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    keyed = tagged.join(broadcast_if_small(offsets), part == F.col("__part"))
+    # One offset row per written partition: bounded by the partition count, not the data size.
+    keyed = tagged.join(F.broadcast(offsets), part == F.col("__part"))
     key = (start_col + F.col("__off") + pos + F.lit(1)).cast("bigint").alias(key_name)
     return keyed.select(key, *[F.col(c) for c in df.columns])
