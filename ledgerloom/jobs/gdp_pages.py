@@ -111,3 +111,27 @@ def gdp_value_outliers(spark: SparkSession, data_dir: str, low: float = 0.0, hig
     """Long GDP rows with a value below ``low`` or above ``high`` (both strict)."""
     long = gdp.long_rows(_cells(spark, data_dir))
     return long.filter((F.col("GDP_Value") < low) | (F.col("GDP_Value") > high))
+
+
+def gdp_header_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the output table's headers drift: per page, its fetch time and the year each source reports.
+
+    One row per page: page_id, fetched_at, imf_year, wb_year, un_year (NULL
+    when the page has no such column) and n_other_columns (headers that map to
+    neither Country nor a source, such as a notes column).
+    """
+    pages = _pages(spark, data_dir)
+    names = gdp.header_names(gdp.gdp_table_cells(pages))
+    source = F.get(F.split("new_name", "_"), 1)
+    year = F.get(F.split("new_name", "_"), 2).try_cast("int")
+    is_gdp = F.col("new_name").startswith("GDP_")
+    per_page = names.groupBy("page_id").agg(
+        F.min(F.when(is_gdp & (source == "IMF"), year)).alias("imf_year"),
+        F.min(F.when(is_gdp & (source == "WB"), year)).alias("wb_year"),
+        F.min(F.when(is_gdp & (source == "UN"), year)).alias("un_year"),
+        F.count_if(~is_gdp & (F.col("new_name") != "Country")).alias("n_other_columns"),
+    )
+    return pages.select("page_id", "fetched_at").join(per_page, "page_id", "left").select(
+        "page_id", "fetched_at", "imf_year", "wb_year", "un_year",
+        F.coalesce("n_other_columns", F.lit(0).cast("bigint")).alias("n_other_columns"),
+    )
