@@ -1,4 +1,4 @@
-"""SQL text shared by the reference queries: the cleaning and typing rules of
+"""SQL text shared by the SQL statements that state each job's result: the cleaning and typing rules of
 the silver load written as plain SQL expressions over the input tables."""
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ JOIN products p ON p.product_id = l.product_id"""
 STATUS = """CASE WHEN days_to_deliver <= 3 THEN 'Fast' WHEN days_to_deliver BETWEEN 4 AND 7 THEN 'Standard'
   ELSE 'Delayed' END"""
 
-# Common table expressions that every sales reference query starts from.
+# Common table expressions that every sales SQL statement starts from.
 STAR_CTES = f"""lines AS ({TYPED_LINES}),
 products AS ({PRODUCTS}),
 customers AS ({CUSTOMERS}),

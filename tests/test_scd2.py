@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from ledgerloom.jobs import gdp_history as gdp_jobs
 from ledgerloom.jobs import landing
