@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 
 
 def target_partitions(df: DataFrame) -> int:
-    """The session's shuffle parallelism (spark.sql.shuffle.partitions)."""
+    """Partitions for a fan-out step: the shuffle setting, and at least four tasks per core.
+
+    Output per input row varies a lot (a hot customer yields thousands of rows
+    per line), so several tasks per core let fast tasks take over the rest.
+    """
     spark = df.sparkSession
     try:
         n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     except ValueError:
         n = 200
-    return max(n, spark.sparkContext.defaultParallelism)
+    return max(n, 4 * spark.sparkContext.defaultParallelism)
 
 
 def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
