@@ -1,20 +1,47 @@
 """Joins whose physical strategy depends on a measured size.
 
 ``broadcast_if_small`` counts a lookup side first and only hints a broadcast
-below a row bound; above it the join stays a shuffle join (where adaptive
-execution can still switch strategy or split skewed partitions at run time).
+below a row bound and an estimated byte bound (rows times the schema's
+per-row size); above them the join stays a shuffle join, where adaptive
+execution can still switch strategy or split skewed partitions at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Row bound under which a lookup side may be copied to every executor.
+# Bounds under which a lookup side may be copied to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+def _type_bytes(t: T.DataType) -> int:
+    if isinstance(t, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(t, T.ShortType):
+        return 2
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(t, T.DecimalType):
+        return 8 if t.precision <= 18 else 16
+    if isinstance(t, T.StructType):
+        return sum(_type_bytes(f.dataType) for f in t.fields)
+    if isinstance(t, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+        return 20
+    return 8
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Per-row size from the schema (8 for longs and doubles, 4 for ints and dates, 20 for strings, ...)."""
+    return max(8, sum(_type_bytes(f.dataType) for f in df.schema.fields))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Return ``df`` with a broadcast hint when its row count and estimated size are under the bounds."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = n <= max_rows and n * estimated_row_bytes(df) <= max_bytes
+    return F.broadcast(df) if small else df
