@@ -28,6 +28,9 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     large input already scanned in many splits is left alone, so no shuffle is
     added where the scan is parallel enough.  Spark sorts rows before a
     round-robin repartition, so a retried task sees the same assignment.
+
+    Meant for rows read from storage: the partition count of a scan is known
+    when the plan is made, while after a shuffle it is only known at run time.
     """
     target = min_partitions or target_partitions(df)
     if df.rdd.getNumPartitions() >= target:
