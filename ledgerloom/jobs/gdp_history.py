@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import gdp, gdp_history
-from ledgerloom.schemas import GDP_HISTORY, GDP_PAGES, GDP_STAGING
+from ledgerloom.schemas import GDP_HISTORY
 from ledgerloom.sources.storage import RunStore, new_run_id, store_path
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.streaming.gdp_refresh import GdpHistoryStore, refresh_from_stream
 
 log = logging.getLogger(__name__)
@@ -119,11 +119,7 @@ def gdp_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = store_path(spark, "gdp", "stream", new_run_id())
     store = GdpHistoryStore(spark, root)
     store.seed(_history(spark, data_dir))
-    stream = (
-        spark.readStream.schema(GDP_STAGING)
-        .option("pathGlobFilter", "gdp_staging.parquet")
-        .parquet(data_dir)
-    )
+    stream = stream_table(spark, data_dir, "gdp_staging")
     refresh_from_stream(spark, store, stream, "staged_at", f"{root}/_checkpoint")
     return store.current()
 
@@ -139,11 +135,7 @@ def gdp_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = store_path(spark, "gdp", "monthly", new_run_id())
     store = GdpHistoryStore(spark, root)
     store.seed(spark.createDataFrame([], GDP_HISTORY))
-    stream = (
-        spark.readStream.schema(GDP_PAGES)
-        .option("pathGlobFilter", "gdp_pages.parquet")
-        .parquet(data_dir)
-    )
+    stream = stream_table(spark, data_dir, "gdp_pages")
     refresh_from_stream(spark, store, stream, "fetched_at", f"{root}/_checkpoint", prepare=pages_to_snapshots)
     return store.current()
 

@@ -25,3 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table as a file stream with its declared schema.
+
+    A table stored as a folder of part files streams from that folder, so
+    newly landed files become new micro-batches; a table stored as a single
+    file streams from the data folder, filtered to that file name.
+    """
+    schema = INPUT_SCHEMAS[name]
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
