@@ -42,3 +42,34 @@ def test_profiles_and_checks(spark):
     assert pk == {("a", 2), (None, 1)}
     counts = [(r.c2, r.n, r.rank_no) for r in profile.value_counts(df, "c2").orderBy("rank_no").collect()]
     assert counts == [("x", 2, 1), (" ", 1, 2)]
+
+
+def test_reshape_helpers(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ledgerloom.operators.reshape import (
+        append_with_defaults, map_columns_by_prefix, strip_string_columns, unpivot_measures,
+    )
+
+    # Made-up wide rows with a NULL measure and untrimmed text.
+    wide = spark.createDataFrame([(" A\t", 1.0, None), ("B", 2.0, 3.0)], "Country string, GDP_IMF_2024 double, GDP_WB_2023 double")
+    assert [r.Country for r in strip_string_columns(wide).collect()] == ["A", "B"]
+    doubled = map_columns_by_prefix(wide, "GDP", lambda c: c * 2).collect()
+    assert [(r.GDP_IMF_2024, r.GDP_WB_2023) for r in doubled] == [(2.0, None), (4.0, 6.0)]
+    long = unpivot_measures(wide, ["Country"]).collect()
+    assert len(long) == 4 and sum(1 for r in long if r.GDP_Value is None) == 1
+    target = T.StructType([T.StructField("Country", T.StringType()), T.StructField("IsCurrent", T.BooleanType()),
+                           T.StructField("ValidTo", T.TimestampNTZType())])
+    shaped = append_with_defaults(target, wide.select("Country"), {"IsCurrent": F.lit(True)}).collect()
+    assert [tuple(r) for r in shaped] == [(" A\t", True, None), ("B", True, None)]
+
+
+def test_gdp_wide_table(spark, small_dir):
+    from ledgerloom.plans import gdp
+    from ledgerloom.sources.tables import read_table
+
+    cells = gdp.gdp_table_cells(read_table(spark, small_dir, "gdp_pages"))
+    wide = gdp.wide_table(cells)
+    assert "Country" in wide.columns and any(c.startswith("GDP_IMF_") for c in wide.columns)
+    assert wide.count() == gdp.data_rows(cells).count()
