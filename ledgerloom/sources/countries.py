@@ -67,3 +67,12 @@ def country_lookup(payloads: DataFrame, check: bool = True) -> DataFrame:
     return country_records(latest).select(
         "cca2", F.col("name.common").alias("country"), "region"
     )
+
+
+def read_country_file(spark, path: str) -> DataFrame:
+    """Country records from landed files holding a JSON array (one file, or a folder of them).
+
+    Each file is parsed as one multi-line JSON document with the declared
+    schema; fields outside it are ignored and key order does not matter.
+    """
+    return spark.read.schema(COUNTRY_RECORD).option("multiLine", True).json(path)

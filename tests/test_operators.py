@@ -73,3 +73,20 @@ def test_gdp_wide_table(spark, small_dir):
     wide = gdp.wide_table(cells)
     assert "Country" in wide.columns and any(c.startswith("GDP_IMF_") for c in wide.columns)
     assert wide.count() == gdp.data_rows(cells).count()
+
+
+def test_country_file_reader(spark):
+    import json
+    import os
+    import tempfile
+
+    from ledgerloom.sources.countries import read_country_file
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up service response: keys in any order, a missing name, a code that looks like a NULL marker.
+    records = [{"cca2": "NA", "region": "Africa", "name": {"common": "Nalia", "official": "Republic of Nalia"}, "cca3": "NAL"},
+               {"region": None, "cca3": "XXX", "cca2": "XX"}]
+    with open(os.path.join(folder, "countries.json"), "w", encoding="utf-8") as fh:
+        json.dump(records, fh, indent=2)
+    rows = sorted(tuple(r) for r in read_country_file(spark, folder).select("cca2", "name.common", "region").collect())
+    assert rows == [("NA", "Nalia", "Africa"), ("XX", None, None)]
