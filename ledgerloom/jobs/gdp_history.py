@@ -216,3 +216,23 @@ GDP_REVISION_COUNTS_SQL = """SELECT Country, Source, Data_Year, count(*) AS n_ve
   arg_min_null(GDP_Value, (ValidFrom, RecordID)) AS first_value, arg_max_null(GDP_Value, (ValidFrom, RecordID)) AS last_value,
   min(ValidFrom) AS first_from, max(ValidFrom) AS last_from, count(*) FILTER (WHERE IsCurrent) AS n_current
 FROM gdp_history GROUP BY ALL"""
+
+
+def gdp_stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged snapshots a refresh would reject: older than the newest version start in the history.
+
+    One row per such snapshot: staged_at, n_rows, and last_applied (the
+    history's latest ValidFrom, the time its last merge was applied).  Empty
+    when every snapshot is newer.
+    """
+    history = _history(spark, data_dir)
+    last = history.agg(F.max("ValidFrom").alias("last_applied"))
+    snaps = _staging(spark, data_dir).groupBy("staged_at").agg(F.count("*").alias("n_rows"))
+    return snaps.join(F.broadcast(last), snaps["staged_at"] < last["last_applied"]).select(
+        "staged_at", "n_rows", "last_applied"
+    )
+
+
+GDP_STALE_SNAPSHOTS_SQL = """WITH l AS (SELECT max(ValidFrom) AS last_applied FROM gdp_history)
+SELECT s.staged_at, count(*) AS n_rows, l.last_applied FROM gdp_staging s, l
+WHERE s.staged_at < l.last_applied GROUP BY s.staged_at, l.last_applied"""

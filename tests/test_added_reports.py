@@ -45,3 +45,28 @@ def test_gdp_header_years(spark, small_dir):
         expected.append((r.page_id, r.fetched_at, years["IMF"], years["WB"], years["UN"], other))
     got = [tuple(r) for r in gdp_pages.gdp_header_years(spark, small_dir).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_gdp_stale_snapshots_on_made_up_tables(spark, small_dir):
+    import datetime as dt
+    import os
+    import shutil
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ledgerloom.jobs import gdp_history
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(os.path.join(small_dir, "gdp_history.parquet"), os.path.join(folder, "gdp_history.parquet"))
+    history = spark.read.parquet(os.path.join(folder, "gdp_history.parquet"))
+    last = history.agg(F.max("ValidFrom")).first()[0]
+    # Made-up staging: one snapshot a day before the last merge, one after.
+    old, new = last - dt.timedelta(days=1), last + dt.timedelta(days=1)
+    staging = spark.createDataFrame(
+        [(old, "A", "IMF", 2024, 1.0), (old, "B", "IMF", 2024, 2.0), (new, "A", "IMF", 2024, 3.0)],
+        "staged_at timestamp_ntz, Country string, Source string, Data_Year int, GDP_Value double",
+    )
+    staging.coalesce(1).write.parquet(os.path.join(folder, "gdp_staging.parquet"))
+    got = [tuple(r) for r in gdp_history.gdp_stale_snapshots(spark, folder).collect()]
+    assert got == [(old, 2, last)]
