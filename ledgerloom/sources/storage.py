@@ -10,6 +10,7 @@ never read.  One writer per store is assumed.
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
 import json
 import uuid
@@ -87,6 +88,34 @@ def new_run_id(label: str = "") -> str:
     return f"{stamp}-{label}-{uuid.uuid4().hex[:8]}" if label else f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+_scratch: list[tuple] = []
+
+
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once below the shared root and return the written table.
+
+    Cuts the lineage of a result that several later steps read: after an
+    executor is lost they read the files again instead of repeating the work.
+    The folder is removed when the process ends, or by ``remove_scratch``.
+    """
+    spark = df.sparkSession
+    path = store_path(spark, "scratch", new_run_id(label))
+    _scratch.append(_fs(spark, path))
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def remove_scratch() -> None:
+    """Remove the scratch folders that this process wrote; tables read from them end with it."""
+    while _scratch:
+        fs, path = _scratch.pop()
+        try:
+            fs.delete(path, True)
+        except Exception:  # the JVM may already be gone when the process ends
+            return
+
+
 class RunStore:
     """A folder of runs: <root>/<run_id>/<table>/ plus <root>/<run_id>/_COMMITTED."""
 
