@@ -35,7 +35,7 @@ from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import scratch_table
 
 #: Counters of n-gram frequencies.  Their number is fixed: 4 bytes each while counting, 1 byte when sent to the tasks.
-_COUNTERS = 1 << 22
+_COUNTERS = 1 << 20
 _PARITY_WORDS = 8
 
 

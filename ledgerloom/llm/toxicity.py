@@ -107,18 +107,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000) -> Or
     sets = [np.frombuffer(r.features, np.int32) for r in rows]
     if not toxic.any():
         return OrdinalModel(np.zeros(_FEATURES, np.float32), np.array([20.0, 21.0]))
-    start = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    features, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), np.diff(start))
-    seen = np.bincount(features, minlength=_FEATURES)
-    in_toxic = np.bincount(features[toxic[owner]], minlength=_FEATURES)
+    seen, in_toxic = np.zeros((2, _FEATURES), np.int32)
+    for features, bad in zip(sets, toxic, strict=True):
+        seen[features] += 1
+        in_toxic[features] += bad
     share = toxic.mean()
     telling = (in_toxic >= 3) & (in_toxic - seen * share > 5 * np.sqrt(seen * share * (1 - share) + 1e-9))
-    use = telling[features]
-    features, owner = features[use], owner[use]
-    start = np.searchsorted(owner, np.arange(len(sets) + 1))
+    sets = [features[telling[features]] for features in sets]
+    start = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     count = np.diff(start)
     grade = np.where(toxic, 1 + (count > np.median(count[toxic])), 0)
-    return fit_ordinal(features, start, grade)
+    return fit_ordinal(np.concatenate(sets), start, grade)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
