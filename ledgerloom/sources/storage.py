@@ -105,10 +105,15 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def scratch_mark() -> int:
+    """How many scratch tables there are now; pass it on to remove those written later."""
+    return len(_scratch)
+
+
 @atexit.register
-def remove_scratch() -> None:
-    """Remove the scratch folders that this process wrote; tables read from them end with it."""
-    while _scratch:
+def remove_scratch(since: int = 0) -> None:
+    """Remove the scratch folders that this process wrote after ``since``; what reads them must be done."""
+    while len(_scratch) > since:
         fs, path = _scratch.pop()
         try:
             fs.delete(path, True)
