@@ -105,16 +105,17 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def scratch_mark() -> int:
-    """How many scratch tables there are now; pass it on to remove those written later."""
-    return len(_scratch)
+def scratch_tables() -> list[tuple]:
+    """The scratch tables that this process has written and not removed, oldest first."""
+    return list(_scratch)
 
 
 @atexit.register
-def remove_scratch(since: int = 0) -> None:
-    """Remove the scratch folders that this process wrote after ``since``; what reads them must be done."""
-    while len(_scratch) > since:
-        fs, path = _scratch.pop()
+def remove_scratch(tables: list[tuple] | None = None) -> None:
+    """Remove the folders of ``tables``, as listed by ``scratch_tables``, or of all; what reads them must be done."""
+    for table in scratch_tables() if tables is None else tables:
+        _scratch.remove(table)
+        fs, path = table
         try:
             fs.delete(path, True)
         except Exception:  # the JVM may already be gone when the process ends
