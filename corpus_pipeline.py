@@ -1,13 +1,16 @@
 """Prepare the ``documents`` table for training: from raw texts to token ids.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that go on;
-the last one returns their token ids.  ``run`` writes every stage's result to
-shared storage and reads it again, so a lost executor never repeats more than
-the stage at work.
+the last one returns their token ids.  Every stage's result is written to shared
+storage and read again for the next, so a lost executor never repeats more than
+the stage at work.  Once a result is written, the next stage removes the scratch
+tables that went into it.
 """
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.exact_dedup import distinct_documents
@@ -16,32 +19,51 @@ from ledgerloom.llm.piece_codec import encode_documents
 from ledgerloom.llm.queries import MIX_SHARE, MIX_WEIGHTS, documents, piece_model
 from ledgerloom.llm.source_mix import mixed_documents
 from ledgerloom.llm.toxicity import fit_toxicity, without_toxic
-from ledgerloom.sources.storage import scratch_table
+from ledgerloom.sources.storage import new_run_id, remove_scratch, scratch_tables, store_path
 from ledgerloom.sources.tables import table_path
 
 
+_spent: list[tuple] = []  # scratch tables of the stage before
+
+
+def _stage(step):
+    @wraps(step)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        remove_scratch(_spent)
+        before = len(scratch_tables())
+        result = step(spark, docs, data_dir)
+        _spent[:] = scratch_tables()[before:]
+        return result
+
+    return run
+
+
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, doesn't reject."""
     return without_toxic(docs, fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels"))))
 
 
+@_stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text: the one with the smallest doc_id."""
     return distinct_documents(docs)
 
 
+@_stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    groups = similar_groups(docs)
-    others = groups.filter("component_id < doc_id").select("doc_id").distinct()
+    others = similar_groups(docs).filter("component_id < doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources meet their target weights."""
     return mixed_documents(docs, MIX_WEIGHTS, MIX_SHARE)
 
 
+@_stage
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document: doc_id, ids and n_tokens."""
     return encode_documents(docs, piece_model())
@@ -57,8 +79,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the whole ``documents`` table."""
-    docs = documents(spark, data_dir)
+    """Apply all stages to the whole ``documents`` table; each run keeps its results in a folder of its own."""
+    docs, folder = documents(spark, data_dir), store_path(spark, "corpus", new_run_id())
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        path = f"{folder}/{name.replace(' ', '-')}"
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

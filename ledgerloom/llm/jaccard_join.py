@@ -16,7 +16,7 @@ documents are first linked to one central document of each family, and after
 that only pairs between different groups are looked at.  Every pair that could
 join two groups is checked, so the groups are exact.
 
-n-grams are compared by 64-bit hashes.
+n-grams are compared by 64-bit hashes, and by 40 bits of them in the last check.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ from ledgerloom.sources.storage import scratch_table
 
 #: Counters of n-gram frequencies.  Their number is fixed: 4 bytes each while counting, 1 byte when sent to the tasks.
 _COUNTERS = 1 << 20
-_PARITY_WORDS = 8
+#: Bytes of each hash that travel with a whole set: enough to tell apart the n-grams of two documents.
+_SET_BYTES = 5
+_PARITY_WORDS = 16
 
 
 def ngram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +139,12 @@ def _may_match(x: str, y: str, percent: int) -> Column:
     )
 
 
+def _unpacked(packed) -> np.ndarray:
+    hashes = np.zeros((len(packed) // _SET_BYTES, 8), np.uint8)
+    hashes[:, :_SET_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, _SET_BYTES)
+    return hashes.view(">u8").ravel()
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
     ids = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
@@ -145,20 +153,21 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
         found = []
         for texts in slices(batch.column("text")):
             grams, start = ngram_sets(texts, n)
-            found += [grams[a:b].tobytes() for a, b in zip(start[:-1], start[1:], strict=True)]
+            first = grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_SET_BYTES]
+            found += [first[a:b].tobytes() for a, b in zip(start[:-1], start[1:], strict=True)]
         return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "grams"])
 
     def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep = []
         for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            x, y = (_unpacked(v.as_buffer()) for v in (x, y))
             at = np.minimum(np.searchsorted(y, x), len(y) - 1)
             shared = int(np.count_nonzero(y[at] == x))
             keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(ids), "id")
-    found = scratch_table(texts.mapInArrow(by_batches(sets), "id bigint, grams binary"), "sets")
+    found = texts.mapInArrow(by_batches(sets), "id bigint, grams binary")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(
         found.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"
     )
@@ -186,12 +195,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     postings = signed.filter("doc_id is not null").select("doc_id", F.posexplode("prefix").alias("pos", "gram"))
     repeated = scratch_table(with_repeated_key(postings, "gram", ["pos", "doc_id"]), "repeated")
     first = signed.select("doc_id", "n", *_parity_names(), "key1", "key2").join(classes, ["key1", "key2", "n"]).filter("doc_id = class")
-    met = scratch_table(repeated.join(first.drop("class", "key1", "key2").distinct(), "doc_id"), "met")
+    about = scratch_table(first.drop("class", "key1", "key2").distinct(), "about")
+    # Most repeated n-grams are those of exact copies, which only one document of the class still has.
+    met = scratch_table(with_repeated_key(repeated.join(about.select("doc_id"), "doc_id"), "gram", ["pos", "doc_id"]), "met")
 
     # First to the document with the fewest n-grams of its own among those that share an n-gram.
     centre = met.groupBy("gram").agg(F.min(F.struct("pos", "doc_id")).alias("c"), F.max("doc_id").alias("most"), F.min("doc_id").alias("least"))
     centre = centre.filter("most <> least").select("gram", F.col("c.doc_id").alias("centre"))
-    about = met.drop("gram", "pos").distinct()
     chosen = met.join(centre, "gram").filter("doc_id <> centre").groupBy("doc_id", "centre").agg(F.count("*").alias("shared"))
     blank = F.lit(0).alias("pos")
     stars = (
@@ -209,7 +219,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     grouped = met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     grouped = scratch_table(grouped, "grouped")
     open_grams = grouped.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi").select("gram")
-    apart = grouped.join(open_grams, "gram")
+    apart = grouped.join(open_grams, "gram").join(about, "doc_id")
     across = (
         apart.alias("x")
         .join(apart.alias("y"), F.expr("x.gram = y.gram and x.component < y.component") & _may_match("x", "y", percent))
