@@ -15,6 +15,9 @@ from ledgerloom.llm.exact_dedup import exact_copies
 from ledgerloom.llm.jaccard_join import similar_groups
 from ledgerloom.llm.line_dedup import drop_shared_lines
 from ledgerloom.llm.piece_codec import encode_documents
+from ledgerloom.llm.quality_neighbours import fit_neighbours, score_quality
+from ledgerloom.llm.quality_rules import judge_documents, text_counts
+from ledgerloom.llm.repeated_passages import cut_repeated_passages
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.source_mix import copies_in_mix, word_count
 from ledgerloom.llm.toxicity import fit_toxicity, grade_toxicity
@@ -83,3 +86,23 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def piece_model(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document by the labels of its neighbours; a third of the labels is held out for tests."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = score_quality(docs, fit_neighbours(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document, and whether it stays within the usual range of its language and source."""
+    counts = scratch_table(text_counts(documents(spark, data_dir)), "counts")
+    return judge_documents(counts).drop("lang", "source")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that lie in passages of 100 bytes or more found earlier, and a digest of the rest."""
+    cut = cut_repeated_passages(documents(spark, data_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
