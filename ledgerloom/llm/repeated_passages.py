@@ -26,7 +26,7 @@ from ledgerloom.llm.words import TextSlice, by_batches, mix, powers, running_has
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import scratch_table
 
-_PART = 32  # bytes of the short strings
+_PART = 48  # bytes of the short strings
 
 
 def _string_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, kind: int = 0) -> np.ndarray:
@@ -139,12 +139,12 @@ def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
                 ids.append(np.full(len(at), batch.column("doc_id")[texts.first + k].as_py()))
                 places.append(at)
                 first.append(_string_hashes(sums, begin, begin + length))
-                second.append(_string_hashes(sums, begin, begin + length // 2, 1))
-        joined = [np.concatenate(x) for x in (ids, places, first, second)]
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in joined], ["doc_id", "start", "string", "half"])
+                second.append(_string_hashes(sums, begin, begin + length // 2, 1).astype(np.uint16))
+        joined = [np.concatenate(ids), np.concatenate(places), np.concatenate(first).view(np.int64), np.concatenate(second).view(np.int16)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in joined], ["doc_id", "start", "string", "half"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(broadcast_if_small(scratch_table(parts, "parts")), "doc_id")
-    each = scratch_table(texts.mapInArrow(by_batches(strings), "doc_id bigint, start bigint, string bigint, half bigint"), "strings")
+    each = texts.mapInArrow(by_batches(strings), "doc_id bigint, start bigint, string bigint, half smallint")
     equal = scratch_table(with_repeated_key(each, "string", ["half", "doc_id", "start"]), "equal")
     place = F.struct("doc_id", "start")
     earliest = equal.groupBy("string", "half").agg(F.min(place).alias("earliest"))
