@@ -110,7 +110,7 @@ def gdp_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = _staging(spark, data_dir)
     as_of = staging.agg(F.max("staged_at")).first()[0]
     snap = staging.filter(F.col("staged_at") == F.lit(as_of))
-    store.apply(snap.select("Country", "Source", "Data_Year", "GDP_Value"), as_of)
+    store.apply(snap.select("Country", "Source", "Data_Year", "GDP_Value"), as_of, in_order=False)
     return store.current()
 
 

@@ -23,7 +23,7 @@ _RAW_TEXT = {"script", "style"}
 
 def _span(attrs: dict, name: str) -> int:
     try:
-        return max(1, min(int(str(attrs.get(name) or "1").strip()), 1000))
+        return max(1, int(str(attrs.get(name) or "1").strip()))
     except ValueError:
         return 1
 
