@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.ranking import group_key, with_rank
+from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.sources.storage import scratch_table
 
 _BUCKETS = 256
 
@@ -84,11 +86,15 @@ def copies_in_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0,
 def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.0, most: float = 2.0, seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its columns unchanged.
 
-    Sizes are the word counts of the texts.
+    Sizes are the word counts of the texts.  The rows are numbered in a table, and
+    only their numbers, ids, sources and sizes are ranked; the texts stay where
+    they are until the copies are known.
     """
-    packed = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc")
-    )
-    taken = copies_in_mix(packed, weights, share, most, seed).filter("copies > 0")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__doc")
+    numbered = docs.select(F.monotonically_increasing_id().alias("__row"), word_count(F.col("text")).alias("size"), whole)
+    numbered = scratch_table(numbered, "numbered")
+    sizes = scratch_table(numbered.select("__row", "__doc.doc_id", "__doc.source", "size"), "sizes")
+    taken = copies_in_mix(sizes, weights, share, most, seed).filter("copies > 0").select("__row", "copies")
+    mixed = numbered.select("__row", "__doc").join(broadcast_if_small(scratch_table(taken, "copies")), "__row")
     copy = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("__copy")
-    return taken.select("__doc", copy).select(*[F.col(f"__doc.`{c}`") for c in docs.columns])
+    return mixed.select("__doc", copy).select(*[F.col(f"__doc.`{c}`") for c in docs.columns])
