@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import by_batches
 
 _SPACE = "▁"  # stands for a blank in pieces
-_CACHED = 500_000
+_CACHED = 250_000
 
 
 class PieceCodec(dict):

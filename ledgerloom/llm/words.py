@@ -2,8 +2,8 @@
 
 A word is a run of bytes other than ASCII white space.  All texts of a slice
 of an Arrow column are hashed together by numpy on the column's own bytes, so
-no string is made per word.  Slices hold about a megabyte of text, or one
-longer text, which bounds the memory of a task.
+no string is made per word.  Slices hold about 256 kB of text, or one longer
+text, which bounds the memory of a task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # any odd number: it has an inverse modulo 2**64
 
 IS_SPACE = np.zeros(256, bool)
