@@ -89,6 +89,7 @@ def new_run_id(label: str = "") -> str:
 
 
 _scratch: list[tuple] = []
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_table(df: DataFrame, label: str) -> DataFrame:
@@ -96,12 +97,18 @@ def scratch_table(df: DataFrame, label: str) -> DataFrame:
 
     Cuts the lineage of a result that several later steps read: after an
     executor is lost they read the files again instead of repeating the work.
+    Shuffle files of the write are dropped with its end, as nothing reads them again.
     The folder is removed when the process ends, or by ``remove_scratch``.
     """
     spark = df.sparkSession
     path = store_path(spark, "scratch", new_run_id(label))
     _scratch.append(_fs(spark, path))
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
