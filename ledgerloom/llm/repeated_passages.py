@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.repeats import with_repeated_key
 from ledgerloom.llm.words import TextSlice, by_batches, mix, powers, running_hash, slices
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.sources.storage import scratch_table
+from ledgerloom.sources.storage import remove_scratch, scratch_table, scratch_tables
 
 _PART = 48  # bytes of the short strings
 
@@ -116,9 +116,12 @@ def _stretch_table(docs: DataFrame, length: int) -> DataFrame:
 
 def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
     """doc_id, start, places: strings of ``length`` bytes that also start earlier, as runs of their places."""
+    earlier = len(scratch_tables())
     table = scratch_table(_stretch_table(docs, length), "stretches")
-    within = table.filter("least is null").select("doc_id", "start", "places")
+    all_stretches = scratch_tables()[earlier:]
+    within = scratch_table(table.filter("least is null").select("doc_id", "start", "places"), "within")
     found = scratch_table(with_repeated_key(table.filter("least is not null"), "least", ["own", "doc_id", "start"]), "repeated")
+    remove_scratch(all_stretches)  # the largest table by far, and all that is needed of it is written
     kinds = scratch_table(found.groupBy("least", "own", "places").agg(F.min("doc_id").alias("first_doc")), "kinds")
     whole = found.join(kinds, ["least", "own", "places"]).filter("doc_id > first_doc").select("doc_id", "start", "places")
 
