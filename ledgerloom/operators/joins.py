@@ -1,14 +1,14 @@
 """Joins whose physical strategy depends on a measured size.
 
 ``broadcast_if_small`` counts a lookup side first and only hints a broadcast
-below a row bound and an estimated byte bound (rows times the schema's
-per-row size); above them the join stays a shuffle join, where adaptive
-execution can still switch strategy or split skewed partitions at run time.
+below a row bound and a byte bound (fixed widths from the schema, strings and
+arrays by their own lengths); above them the join stays a shuffle join, where
+adaptive execution can still switch strategy or split skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,21 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return max(8, sum(_type_bytes(f.dataType) for f in df.schema.fields))
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    size = F.lit(estimated_row_bytes(df)).cast("bigint")
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(column), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType):
+            size += F.coalesce(F.array_size(column), F.lit(0)) * (8 + _type_bytes(field.dataType.elementType))
+    return size
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
-    """Return ``df`` with a broadcast hint when its row count and estimated size are under the bounds."""
-    n = df.limit(max_rows + 1).count()
-    small = n <= max_rows and n * estimated_row_bytes(df) <= max_bytes
-    return F.broadcast(df) if small else df
+    """Return ``df`` with a broadcast hint when its row count and measured size are under the bounds."""
+    sizes = df.select(_row_bytes(df).alias("bytes")).limit(max_rows + 1)
+    n, size = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
