@@ -27,6 +27,7 @@ from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import remove_scratch, scratch_table, scratch_tables
 
 _PART = 48  # bytes of the short strings
+_SENT_BYTES = 32 << 20  # places found in the corpus are sent to all tasks up to this size, else joined by a shuffle
 
 
 def _string_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, kind: int = 0) -> np.ndarray:
@@ -146,7 +147,7 @@ def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
         joined = [np.concatenate(ids), np.concatenate(places), np.concatenate(first).view(np.int64), np.concatenate(second).view(np.int16)]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in joined], ["doc_id", "start", "string", "half"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(broadcast_if_small(scratch_table(parts, "parts")), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(broadcast_if_small(scratch_table(parts, "parts"), max_bytes=_SENT_BYTES), "doc_id")
     each = texts.mapInArrow(by_batches(strings), "doc_id bigint, start bigint, string bigint, half smallint")
     equal = scratch_table(with_repeated_key(each, "string", ["half", "doc_id", "start"]), "equal")
     place = F.struct("doc_id", "start")
@@ -166,7 +167,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     Other columns of ``docs`` are ignored.
     """
     runs = repeated_places(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "places")).alias("runs"))
-    runs = broadcast_if_small(scratch_table(runs, "runs"))
+    runs = broadcast_if_small(scratch_table(runs, "runs"), max_bytes=_SENT_BYTES)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
