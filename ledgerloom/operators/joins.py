@@ -4,6 +4,10 @@
 below a row bound and a byte bound (fixed widths from the schema, strings and
 arrays by their own lengths); above them the join stays a shuffle join, where
 adaptive execution can still switch strategy or split skewed partitions.
+
+``fan_out_join`` is for joins whose result is much larger than their input.
+Adaptive execution sizes tasks by input bytes, so one busy key could leave a
+single task to write most of the result; here keys are split by result rows.
 """
 
 from __future__ import annotations
@@ -12,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.partitioning import target_partitions
+from ledgerloom.sources.storage import scratch_table
+
 # Bounds under which a lookup side may be copied to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -49,10 +56,43 @@ def _row_bytes(df: DataFrame) -> Column:
     return size
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether the row count and the measured size of ``df`` are within the bounds."""
+    sizes = df.select(_row_bytes(df).alias("bytes")).limit(max_rows + 1)
+    n, size = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return n <= max_rows and size <= max_bytes
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:
     """Return ``df`` with a broadcast hint when its row count and measured size are under the bounds."""
-    sizes = df.select(_row_bytes(df).alias("bytes")).limit(max_rows + 1)
-    n, size = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
+
+
+def fan_out_join(
+    rows: DataFrame, lookup: DataFrame, key: str, rows_per_task: int = 4_000_000, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Inner join on ``key`` in which each row may meet many rows of ``lookup``.
+
+    A small lookup is broadcast.  Otherwise both sides are shuffled, and a key
+    with more than ``rows_per_task`` results is split: its rows are dealt out
+    by their content, and each part gets a copy of the key's lookup rows.
+    """
+    if is_small(lookup, max_rows):
+        return rows.join(F.broadcast(lookup), key)
+    results = rows.groupBy(key).agg(F.count("*").alias("__n")).join(lookup.groupBy(key).agg(F.count("*").alias("__m")), key)
+    results = scratch_table(results.selectExpr(key, "__n", "__n * __m as __results"), "fan-out")
+    total = results.agg(F.sum("__results")).first()[0] or 0
+    tasks = max(target_partitions(rows), -(-total // rows_per_task))
+    # Each of these keys has more than rows_per_task results, so there are fewer of them than tasks.
+    split = results.filter(F.col("__results") > rows_per_task).select(
+        key, F.least("__n", F.ceil(F.col("__results") / rows_per_task)).alias("__parts")
+    )
+    split = broadcast_if_small(split)
+    parts = F.coalesce("__parts", F.lit(1))
+    dealt = rows.join(split, key, "left").withColumn("__part", F.pmod(F.xxhash64(*rows.columns), parts))
+    copies = lookup.join(split, key, "left").withColumn("__part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    # A given number of partitions is kept as it is, however few bytes they hold.
+    both = [side.drop("__parts").repartition(tasks, key, "__part") for side in (dealt, copies)]
+    return both[0].join(both[1], [key, "__part"]).drop("__part")

@@ -14,7 +14,7 @@ from ledgerloom.functions.segments import (
     days_to_deliver,
     delivery_status,
 )
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import fan_out_join
 from ledgerloom.operators.partitioning import spread_rows
 from ledgerloom.plans.star import customer_tuples, product_tuples
 
@@ -92,10 +92,9 @@ def master_sales_from_lines(
 
     Each customer row is first paired with that customer's current contacts (a
     customer with none keeps one row of NULLs), a table that grows with
-    customers, not lines.  Lines then take one broadcast join per side after a
-    size check, so the per-line fan-out is produced where the lines are, with
-    no shuffle of the (much larger) output; a hot customer spread over many
-    input partitions is expanded by all of them.
+    customers, not lines.  While that table is small, lines are expanded where
+    they are, without a shuffle; beyond that, lines are dealt out by customer,
+    and a busy customer's lines go to as many tasks as their report rows need.
     """
     customers = gold_customers(customer_tuples(lines), as_of).select(
         "customer_id", "customer_name", "gender", "age_group"
@@ -115,8 +114,4 @@ def master_sales_from_lines(
         )
     )
     # Per-line columns are computed before the joins, once per line rather than per report row.
-    return (
-        facts.join(broadcast_if_small(products), "product_id")
-        .join(broadcast_if_small(people), "customer_id")
-        .select(*MASTER_COLUMNS)
-    )
+    return fan_out_join(fan_out_join(facts, products, "product_id"), people, "customer_id").select(*MASTER_COLUMNS)

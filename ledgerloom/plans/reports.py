@@ -24,6 +24,7 @@ from ledgerloom.functions.segments import days_to_deliver, delivery_status
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.plans.gold import DEFAULT_REPORT_DATE, gold_customers, gold_products
 from ledgerloom.plans.star import customer_tuples, product_tuples
+from ledgerloom.sources.storage import scratch_table
 
 MONEY = "decimal(28,2)"
 
@@ -46,10 +47,15 @@ def customer_weights(lines: DataFrame, contacts: DataFrame | None, attrs: list[s
     without contacts counting once with NULL contact columns; without it,
     spellings only (the fact's own fan-out).
     """
-    people = gold_customers(customer_tuples(lines), as_of)
-    if contacts is not None:
-        people = people.join(contacts, "customer_id", "left")
-    return people.groupBy("customer_id", *attrs).agg(F.count("*").alias("w_c"))
+    located = [] if contacts is None else [a for a in attrs if a in contacts.columns]
+    personal = [a for a in attrs if a not in located]
+    people = gold_customers(customer_tuples(lines), as_of).groupBy("customer_id", *personal).agg(F.count("*").alias("w_c"))
+    if contacts is None:
+        return people
+    # Spellings and contacts are counted apart and multiplied, so their pairs are never built.
+    places = contacts.groupBy("customer_id", *located).agg(F.count("*").alias("w_k"))
+    weight = F.col("w_c") * F.coalesce("w_k", F.lit(1))
+    return people.join(places, "customer_id", "left").select("customer_id", *attrs, weight.alias("w_c"))
 
 
 def product_weights(lines: DataFrame, attrs: list[str]) -> DataFrame:
@@ -171,11 +177,11 @@ def master_country_totals(lines: DataFrame, contacts: DataFrame) -> DataFrame:
 def buying_customers_by_country(lines: DataFrame, contacts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buying customers per current country (HyperLogLog++ sketches).
 
-    Each task builds one sketch per country and only sketches are shuffled, so
-    the cost does not depend on how many lines a customer has.
+    Each customer meets each of its countries once, whatever the number of its
+    lines and contacts; then each task builds one sketch per country.
     """
-    buyers = fact_lines(lines).select("customer_id")
-    located = buyers.join(broadcast_if_small(contacts.select("customer_id", "country_name")), "customer_id", "left")
+    buyers = fact_lines(lines).select("customer_id").distinct()
+    located = buyers.join(contacts.select("customer_id", "country_name").distinct(), "customer_id", "left")
     return located.groupBy("country_name").agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("est_customers")
     )
@@ -188,9 +194,9 @@ def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     spelling fan-out, so they are exact; the threshold is applied to the total.
     """
     rows = weighted(lines, None, [], [], [], {"n": F.count("*")})
-    per_product = rows.groupBy("product_id").agg(_scaled_sum("n").alias("est_lines"))
-    total = F.sum("est_lines").over(Window.partitionBy(F.lit(1)))
-    return per_product.withColumn("__N", total).filter(F.col("est_lines") >= F.lit(share) * F.col("__N")).drop("__N")
+    per_product = scratch_table(rows.groupBy("product_id").agg(_scaled_sum("n").alias("est_lines")), "product-lines")
+    total = per_product.agg(F.sum("est_lines").alias("__N"))  # one row
+    return per_product.join(F.broadcast(total), F.col("est_lines") >= F.lit(share) * F.col("__N")).drop("__N")
 
 
 def customer_revenue_summary(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.casts import try_date, try_decimal, try_int
 from ledgerloom.functions.text import clean_text
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import broadcast_if_small, fan_out_join
 from ledgerloom.operators.keys import assign_surrogate_keys
 from ledgerloom.operators.partitioning import spread_rows
 
@@ -130,10 +130,9 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> D
             "unit_price", "line_amount", "order_date", "delivery_date",
         )
     )
-    cust = broadcast_if_small(customers.select("customer_key", "customer_id"))
-    prod = broadcast_if_small(products.select("product_key", "product_id"))
-    joined = measures.join(cust, "customer_id").join(prod, "product_id").select(*FACT_COLUMNS)
-    return assign_surrogate_keys(joined, "sales_key")
+    joined = fan_out_join(measures, customers.select("customer_key", "customer_id"), "customer_id")
+    joined = fan_out_join(joined, products.select("product_key", "product_id"), "product_id")
+    return assign_surrogate_keys(joined.select(*FACT_COLUMNS), "sales_key")
 
 
 def sales_line_quarantine(raw: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ Each landed file is one load applied at its landing time (ties by file name).
 A micro-batch may hold many files; they fold in one pass (see
 ``plans.contacts.fold_loads``) and produce one committed history version whose
 marker records the last applied landing time, the maximum key and the batch
-id.  A replayed batch is skipped; a file that landed before the last applied
-time is rejected and logged rather than rewriting closed history.
+id.  A replayed batch is skipped.  The staged contacts of every load are kept:
+when a file turns up after a later one was applied, the customers in it are
+folded again from all their loads, so the history is the same in any order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,7 @@ from ledgerloom.plans import contacts
 from ledgerloom.schemas import CONTACT_HISTORY
 from ledgerloom.sources.csv_lines import good_lines
 from ledgerloom.sources.history_store import VersionedTable
-
-log = logging.getLogger(__name__)
+from ledgerloom.sources.storage import RunStore, new_run_id
 
 
 def _parse_time(v):
@@ -32,27 +31,35 @@ class ContactHistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.history = VersionedTable(spark, f"{root.rstrip('/')}/history", CONTACT_HISTORY, "is_current")
-        self.rejected: list[str] = []
+        self.loads = RunStore(spark, f"{root.rstrip('/')}/loads")
 
     def current(self) -> DataFrame:
         return self.history.read()
 
     def apply_loads(self, loads: DataFrame, batch_id: int | None = None) -> bool:
-        """Fold staged loads (customer_id, contact, as_of, load_seq) in as one commit."""
+        """Fold staged loads (customer_id, contact, as_of, load_seq) in as one commit.
+
+        Customers of a load that isn't newer than the last applied one get new keys for all their versions.
+        """
         latest = self.history.latest()
         info = latest[1] if latest else {}
         if batch_id is not None and any(v.get("batch_id") == batch_id for _, v in self.history.versions()):
             return False
         last = _parse_time(info.get("as_of"))
-        if last is not None:
-            late = loads.filter(F.col("as_of") < F.lit(last)).select("load_seq").distinct().collect()
-            if late:
-                self.rejected.extend(r[0] for r in late)
-                log.warning("loads landed before %s rejected: %s", last, [r[0] for r in late])
-                loads = loads.filter(F.col("as_of") >= F.lit(last))
+        run = new_run_id("load")
+        self.loads.write_table(run, "contacts", loads)
+        self.loads.commit(run)
+        loads = self.loads.read_table(run, "contacts")
         newest = loads.agg(F.max("as_of")).first()[0]
         applied = max([t for t in (last, newest) if t is not None], default=None)
         history = self.current() if latest else None
+        late = loads.filter(F.col("as_of") <= F.lit(last).cast("timestamp_ntz")).select("customer_id").distinct()
+        if history is not None and not late.isEmpty():
+            # A load that was written twice, by a batch that failed before its commit, changes nothing.
+            paths = [f"{self.loads.run_path(r)}/contacts" for r in self.loads.committed_runs()]
+            every = self.spark.read.schema(loads.schema).parquet(*paths)
+            history = history.join(late, "customer_id", "left_anti")
+            loads = loads.join(late, "customer_id", "left_anti").unionByName(every.join(late, "customer_id", "left_semi"))
         start = int(info.get("max_key") or 0)
         folded = contacts.fold_loads(history, loads, start)
 

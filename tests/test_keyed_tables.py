@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import landing, sales
+from ledgerloom.operators import checks
 from ledgerloom.operators.keys import assign_surrogate_keys
+from ledgerloom.plans import star
+from ledgerloom.schemas import BRONZE_SALES
 from tests.helpers import assert_same_rows
 
 
@@ -48,6 +51,20 @@ def test_fact_rows_and_keys(spark, small_dir, duck_small):
     assert joined.count() == fact.count()
 
 
+def test_fact_keys_lead_to_the_customer_and_product_of_the_line(spark):
+    # Made-up lines: the names say which customer and product each line belongs to.
+    rows = [{"OrderLineID": str(i), "CustomerID": str(i % 5), "CustomerName": f"c{i % 5}", "ProductID": str(i % 3), "ProductName": f"p{i % 3}"}
+            for i in range(40)]
+    lines = star.typed_lines(spark.createDataFrame(rows, BRONZE_SALES))
+    customers, products = star.dim_customers(lines), star.dim_products(lines)
+    fact = star.fact_sales(lines, customers, products)
+    named = fact.join(customers, "customer_key").join(products, "product_key").select("order_line_id", "customer_name", "product_name")
+    assert sorted(map(tuple, named.collect())) == [(i, f"c{i % 5}", f"p{i % 3}") for i in range(40)]
+    without = customers.filter("customer_id <> 2")
+    missing = checks.foreign_key_violations(fact, "customer_key", without, "customer_key", "sales_key")
+    assert missing.count() == 8
+
+
 def test_performance_view_keys_follow_fact(spark, small_dir):
     perf = sales.gold_sales_performance(spark, small_dir)
     fact = sales.fact_sales(spark, small_dir)

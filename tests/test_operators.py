@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import checks, profile
-from ledgerloom.operators.joins import broadcast_if_small, estimated_row_bytes
+from ledgerloom.operators.joins import broadcast_if_small, estimated_row_bytes, fan_out_join
 from ledgerloom.operators.partitioning import spread_rows
 
 
@@ -90,3 +92,13 @@ def test_country_file_reader(spark):
         json.dump(records, fh, indent=2)
     rows = sorted(tuple(r) for r in read_country_file(spark, folder).select("cca2", "name.common", "region").collect())
     assert rows == [("NA", "Nalia", "Africa"), ("XX", None, None)]
+
+
+def test_fan_out_join_splits_a_busy_key(spark):
+    # Nearly all of the 20,200 result rows belong to one key.
+    rows = spark.range(1000).selectExpr("if(id < 400, 1, id) key", "id line")
+    lookup = spark.range(50).selectExpr("1 key", "id place").union(spark.range(400, 600).selectExpr("id key", "id place"))
+    found = fan_out_join(rows, lookup, "key", rows_per_task=500, max_rows=10)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(lookup, "key").collect()))
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 20_200 and max(tasks) < 20_200 / 4

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import GDP_HISTORY, GDP_STAGING, SALES_FILES
 from ledgerloom.streaming.bronze_ingest import BronzeAppendStore, ingest_stream
+from ledgerloom.streaming.contact_refresh import ContactHistoryStore
 from ledgerloom.streaming.gdp_refresh import GdpHistoryStore, refresh_from_stream
 
 
@@ -85,3 +86,25 @@ def test_empty_history_seed(spark):
     assert store.apply(snap, dt.datetime(2025, 1, 1))
     assert [tuple(r)[:5] for r in store.current().collect()] == [(1, "A", "IMF", 1.0, 2024)]
     assert not store.apply(snap, dt.datetime(2025, 1, 1))  # the same time again is not re-applied
+
+
+def test_contact_loads_give_one_history_in_any_order(spark):
+    # Made-up contacts: customer 1 changes twice, customer 2 once, customer 3 never.
+    schema = "customer_id int, email string, phone string, country_name string, region string, as_of timestamp_ntz, load_seq string"
+    loads = [
+        [(1, "a", None, "X", "R", dt.datetime(2025, 1, 1), "f1"), (3, "z", None, "X", "R", dt.datetime(2025, 1, 1), "f1")],
+        [(1, "b", None, "X", "R", dt.datetime(2025, 2, 1), "f2"), (2, "k", None, "Y", "R", dt.datetime(2025, 2, 1), "f2")],
+        [(1, "a", None, "X", "R", dt.datetime(2025, 3, 1), "f3"), (2, "l", None, "Y", "R", dt.datetime(2025, 3, 1), "f3")],
+    ]
+    found = []
+    for order in ((0, 1, 2), (0, 2, 1), (2, 1, 0)):
+        store = ContactHistoryStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        for batch, k in enumerate(order):
+            assert store.apply_loads(spark.createDataFrame(loads[k], schema), batch)
+        assert not store.apply_loads(spark.createDataFrame(loads[order[-1]], schema), 2)
+        rows = store.current().collect()
+        assert len({r.customer_history_key for r in rows}) == len(rows) == 6
+        found.append(sorted((tuple(r)[1:] for r in rows), key=str))
+    assert found[0] == found[1] == found[2]
+    versions = sorted((r[5], r[1], r[6]) for r in found[0] if r[0] == 2)
+    assert versions == [(dt.datetime(2025, 2, 1), "k", dt.datetime(2025, 3, 1)), (dt.datetime(2025, 3, 1), "l", None)]
