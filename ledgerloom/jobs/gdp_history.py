@@ -127,16 +127,16 @@ def gdp_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_snapshots(pages: DataFrame) -> DataFrame:
     """Long GDP rows of each page with the page's fetch time as the snapshot time."""
     long = gdp.long_rows(gdp.gdp_table_cells(pages))
-    return long.join(pages.select("page_id", "fetched_at"), "page_id").drop("page_id")
+    return long.join(pages.select("page_id", "fetched_at"), "page_id")
 
 
 def gdp_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract, stage and merge every fetched page in fetch order into an initially empty history."""
+    """Extract, stage and merge every fetched page in fetch order (then by page_id) into an initially empty history."""
     root = store_path(spark, "gdp", "monthly", new_run_id())
     store = GdpHistoryStore(spark, root)
     store.seed(spark.createDataFrame([], GDP_HISTORY))
     stream = stream_table(spark, data_dir, "gdp_pages")
-    refresh_from_stream(spark, store, stream, "fetched_at", f"{root}/_checkpoint", prepare=pages_to_snapshots)
+    refresh_from_stream(spark, store, stream, "fetched_at", f"{root}/_checkpoint", prepare=pages_to_snapshots, part_col="page_id")
     return store.current()
 
 
