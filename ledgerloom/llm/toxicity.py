@@ -1,12 +1,13 @@
-"""Grade how toxic documents are with an ordinal regression on word beginnings.
+"""Grade how toxic documents are with an ordinal regression on words and their beginnings.
 
 Grades are ordered, so one set of weights serves all of them: with s the sum of
 the weights of a document's features, the chance that its grade is above k is
 sigmoid(s - threshold k).  The expected severity is the sum of these chances.
 
-Features are the first four, five and six bytes of each word, which cover
-inflected forms.  Labels only say toxic or not; toxic examples are graded 1 or 2
-by how many different features typical of toxic documents they have.
+Features are whole words, beginnings of several lengths, which cover inflected
+forms and compounds, and how many different words of a document share each
+beginning.  Labels only say toxic or not; toxic examples are graded 1 or 2 by how
+many different features typical of toxic documents they have.
 """
 
 from __future__ import annotations
@@ -20,8 +21,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import TO_LOWER, TextSlice, by_batches, mix, powers, running_hash, slices, words_of
 
-_FEATURES = 1 << 20
-_BEGINNINGS = (4, 5, 6)
+_FEATURES = 1 << 31  # so many that long texts rarely meet a feature by chance
+_BEGINNINGS = (4, 5, 6, 8, 10, 14)  # bytes
+_SHARED_BY = (1, 2, 3, 5, 8)  # different words
+
+
+def _keys(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return text * _FEATURES + (hashes % np.uint64(_FEATURES)).astype(np.int64)
 
 
 def text_features(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -29,25 +35,37 @@ def text_features(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     words = words_of(texts, lower=True)
     sums = running_hash(TO_LOWER[texts.data])
     back = powers(len(texts.data) + 1)[1]
-    found, owner = [], []
+    whole, one = np.unique(_keys(words.text, words.hash), return_index=True)
+    text, begin, size = words.text[one], words.start[one], (words.end - words.start)[one]
+    found = [whole]
     for length in _BEGINNINGS:
-        long = words.end - words.start >= length
-        start = words.start[long]
+        long = size >= length
+        start = begin[long]
         hashes = mix((sums[start + length] - sums[start]) * back[start] + np.uint64(length))
-        found.append((hashes % np.uint64(_FEATURES)).astype(np.int64))
-        owner.append(words.text[long])
-    both = np.unique(np.concatenate(owner) * _FEATURES + np.concatenate(found))
+        shared, count = np.unique(_keys(text[long], hashes), return_counts=True)
+        for least in _SHARED_BY:
+            many = shared[count >= least]
+            found.append(_keys(many // _FEATURES, mix((many % _FEATURES + least * _FEATURES).astype(np.uint64))))
+    both = np.unique(np.concatenate(found))
     return both % _FEATURES, np.searchsorted(both // _FEATURES, np.arange(len(texts) + 1))
 
 
+def _places(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Place of each feature in ``known``, which is ascending, or its length for a feature that isn't there."""
+    at = np.searchsorted(known, features)
+    return np.where(np.append(known, -1)[at] == features, at, len(known))
+
+
 @dataclass
 class OrdinalModel:
+    features: np.ndarray  # ascending; all others weigh nothing
     weights: np.ndarray  # one per feature
     thresholds: np.ndarray  # ascending, one between each two grades
 
     def chances_above(self, features: np.ndarray, start: np.ndarray) -> np.ndarray:
         """For each document and each threshold, the chance of a grade above it."""
-        sums = np.concatenate([[0.0], np.cumsum(self.weights[features], dtype=np.float64)])
+        weights = np.append(self.weights, 0.0)[_places(self.features, features)]
+        sums = np.concatenate([[0.0], np.cumsum(weights)])
         score = sums[start[1:]] - sums[start[:-1]]
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
@@ -78,9 +96,7 @@ def fit_ordinal(features: np.ndarray, start: np.ndarray, grade: np.ndarray, step
         change = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-9)
         weights -= change[: len(used)]
         cuts = np.maximum.accumulate(cuts - change[len(used) :] + 1e-6 * np.arange(levels))
-    every = np.zeros(_FEATURES, np.float32)
-    every[used] = weights
-    return OrdinalModel(every, cuts)
+    return OrdinalModel(used, weights, cuts)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000) -> OrdinalModel:
@@ -106,14 +122,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000) -> Or
     toxic = np.array([r.toxic for r in rows], bool)
     sets = [np.frombuffer(r.features, np.int32) for r in rows]
     if not toxic.any():
-        return OrdinalModel(np.zeros(_FEATURES, np.float32), np.array([20.0, 21.0]))
-    seen, in_toxic = np.zeros((2, _FEATURES), np.int32)
-    for features, bad in zip(sets, toxic, strict=True):
-        seen[features] += 1
-        in_toxic[features] += bad
+        return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.array([20.0, 21.0]))
+    known, in_toxic = np.unique(np.concatenate([s for s, bad in zip(sets, toxic, strict=True) if bad]), return_counts=True)
+    known, in_toxic = known[in_toxic >= 3], in_toxic[in_toxic >= 3]
+    sets = [at[at < len(known)] for at in (_places(known, features) for features in sets)]
+    seen = np.bincount(np.concatenate(sets), minlength=len(known))
     share = toxic.mean()
-    telling = (in_toxic >= 3) & (in_toxic - seen * share > 5 * np.sqrt(seen * share * (1 - share) + 1e-9))
-    sets = [features[telling[features]] for features in sets]
+    telling = in_toxic - seen * share > 5 * np.sqrt(seen * share * (1 - share) + 1e-9)
+    sets = [known[at[telling[at]]] for at in sets]
     start = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
     count = np.diff(start)
     grade = np.where(toxic, 1 + (count > np.median(count[toxic])), 0)

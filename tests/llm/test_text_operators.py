@@ -207,6 +207,21 @@ def test_toxicity_on_held_out_labels(corpus):
     assert without_toxic(docs, model).count() == graded.filter("not toxic").count()
 
 
+@pytest.mark.parametrize("case", ["late letters", "many forms"])
+def test_toxicity_tells_words_with_one_beginning_apart(spark, case):
+    # Invented words: clean and toxic documents share all beginnings of six bytes.
+    def text(i: int, toxic: bool) -> str:
+        if case == "late letters":
+            return f"filler{i % 7} " + ("grundlagenzorn" if toxic else "grundlagentext")
+        return " ".join(f"wortgut{chr(97 + (i + k) % 26)}" for k in range(9 if toxic else 1))
+
+    rows = [(i, text(i, i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(table, table.filter("doc_id < 200").select("doc_id", "toxic"))
+    found = {r.doc_id for r in grade_toxicity(table, model).filter("toxic and doc_id >= 200").collect()}
+    assert found == set(range(200, 400, 4))
+
+
 def test_empty_tables(spark, empty, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     no_labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
