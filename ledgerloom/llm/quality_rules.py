@@ -20,13 +20,16 @@ from ledgerloom.llm.words import IS_SPACE, TextSlice, by_batches, mix, powers, r
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
-#: For each measure, its expression and the distance beyond the middle half of a group that is always allowed.
+#: For each measure, its expression and the share of a group at either end that doesn't shape its usual range.
+#: Junk may fill a tenth of a group.  Documents that mostly repeat themselves are gone before, so the few that repeat
+#: a little are usual, and only the last hundredth tells how much.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 2.0),
-    "symbols": ("n_symbols / n_words", 0.2),
-    "dup_lines": ("n_dup_lines / n_words", 0.05),
-    "repeats": ("n_repeat_words / n_words", 0.1),
+    "word_length": ("word_chars / n_words", 0.1),
+    "symbols": ("n_symbols / n_words", 0.1),
+    "dup_lines": ("n_dup_lines / n_words", 0.01),
+    "repeats": ("n_repeat_words / n_words", 0.01),
 }
+_SKETCH_SIZE = 2000  # ranks are right to about 0.2 %, well within the smallest share above
 
 
 def _count_of_repeats(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,22 +87,23 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def group_limits(measured: DataFrame, small: int = 100, reach: float = 3.0) -> DataFrame:
     """Lowest and highest allowed value of each measure per group: group_lang, group_source, low_*, high_*.
 
-    The limits lie ``reach`` times the width of the middle half beyond it, or
-    the measure's own distance if that is more.  Groups of fewer than ``small``
-    documents take the limits of their language, or of all documents.
+    The usual range lies between the outer quantiles of a measure.  Each limit
+    is beyond its end by ``reach`` times the distance of that end from the
+    median.  Where the range is a single value, only that value is allowed.
+    Groups of fewer than ``small`` documents take the limits of their language,
+    or of all documents.
     """
-    sketches = [F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
-    merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
+    sketches = [F.kll_sketch_agg_double(m, _SKETCH_SIZE).alias(m) for m in MEASURES]
+    merged = [F.kll_merge_agg_double(m, _SKETCH_SIZE).alias(m) for m in MEASURES]
     groups = measured.groupBy("group_lang", "group_source").agg(F.count("*").alias("n"), *sketches)
     languages = groups.groupBy("group_lang").agg(F.sum("n").alias("n"), *merged)
     everything = languages.agg(F.sum("n").alias("n"), *merged)  # one row
 
     def limits(sketched: DataFrame, keys: list[str], name: str) -> DataFrame:
         fields = []
-        for m, (_, least) in MEASURES.items():
-            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            beyond = F.greatest(reach * (high - low), F.lit(least))
-            fields += [(low - beyond).alias(f"low_{m}"), (high + beyond).alias(f"high_{m}")]
+        for m, (_, tail) in MEASURES.items():
+            low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (tail, 0.5, 1 - tail))
+            fields += [(low - reach * (middle - low)).alias(f"low_{m}"), (high + reach * (high - middle)).alias(f"high_{m}")]
         return sketched.select(*keys, F.when(F.col("n") >= small, F.struct(*fields)).alias(name))
 
     own = limits(groups, ["group_lang", "group_source"], "own")

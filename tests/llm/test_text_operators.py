@@ -17,7 +17,7 @@ from ledgerloom.llm.jaccard_join import similar_groups
 from ledgerloom.llm.line_dedup import drop_shared_lines
 from ledgerloom.llm.piece_codec import encode_documents
 from ledgerloom.llm.quality_neighbours import fit_neighbours, score_quality
-from ledgerloom.llm.quality_rules import judge_documents, text_counts
+from ledgerloom.llm.quality_rules import group_limits, judge_documents, text_counts
 from ledgerloom.llm.repeated_passages import cut_repeated_passages
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.source_mix import copies_in_mix, mixed_documents, source_targets, word_count
@@ -183,6 +183,18 @@ def test_quality_rules_keep_usual_documents(spark):
     assert (judged[5].n_words, judged[5].word_chars, judged[5].n_symbols, judged[201].n_repeat_words) == (60, 480, 180, 90)
 
 
+def test_quality_limits_follow_the_spread_of_each_group(spark):
+    # Invented measures: word length varies three times as much in source b, and some of its documents repeat words.
+    rows = [
+        ("en", source, 5 + spread * (i % 11 - 5) / 50, 0.0, 0.0, 0.15 if source == "b" and i % 20 == 0 else 0.0)
+        for source, spread in (("a", 1), ("b", 3)) for i in range(440)
+    ]
+    names = "group_lang string, group_source string, word_length double, symbols double, dup_lines double, repeats double"
+    a, b = group_limits(spark.createDataFrame(rows, names)).orderBy("group_source").collect()
+    assert b.high_word_length - b.low_word_length == pytest.approx(3 * (a.high_word_length - a.low_word_length))
+    assert a.high_repeats < 0.15 < b.high_repeats
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, mid_dir):
     return spark.read.parquet(f"{mid_dir}/documents.parquet"), spark.read.parquet(f"{mid_dir}/labels.parquet")
