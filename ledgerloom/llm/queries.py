@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.centroids import cluster_vectors
 from ledgerloom.llm.exact_dedup import exact_copies
 from ledgerloom.llm.jaccard_join import similar_groups
 from ledgerloom.llm.line_dedup import drop_shared_lines
@@ -20,6 +21,7 @@ from ledgerloom.llm.quality_rules import judge_documents, text_counts
 from ledgerloom.llm.repeated_passages import cut_repeated_passages
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.source_mix import copies_in_mix, word_count
+from ledgerloom.llm.token_counts import count_tokens
 from ledgerloom.llm.toxicity import fit_toxicity, grade_toxicity
 from ledgerloom.sources.storage import scratch_table
 from ledgerloom.sources.tables import table_path
@@ -106,3 +108,15 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that lie in passages of 100 bytes or more found earlier, and a digest of the rest."""
     cut = cut_repeated_passages(documents(spark, data_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over 4,096 tokens."""
+    return count_tokens(documents(spark, data_dir), piece_model(tokenizer_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and squared distance of each vector of ``embeddings``, with a digest of the centroid."""
+    clustered = cluster_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
