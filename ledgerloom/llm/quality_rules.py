@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.ranking import group_key
-from ledgerloom.llm.words import IS_SPACE, TextSlice, by_batches, mix, powers, running_hash, slices, window_hashes, words_of
+from ledgerloom.llm.words import IS_SPACE, TextSlice, by_batches, mix, running_hash, slices, span_hash, window_hashes, words_of
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -57,7 +57,7 @@ def measure(texts: TextSlice, window: int = 8) -> np.ndarray:
     letters = np.concatenate([[0], np.cumsum(inside)])
     begin, end = (x[letters[end] > letters[begin]] for x in (begin, end))
     line_text = np.searchsorted(starts, begin, "right") - 1
-    lines = mix((sums[end] - sums[begin]) * powers(len(data) + 1)[1][begin] + (end - begin).astype(np.uint64))
+    lines = mix(span_hash(sums, begin, end) ^ (end - begin).astype(np.uint64))
     order, same = _count_of_repeats(line_text, lines)
     dup_lines = np.bincount(line_text[order][same], minlength=len(texts))
 

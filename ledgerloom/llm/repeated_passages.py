@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.repeats import with_repeated_key
-from ledgerloom.llm.words import TextSlice, by_batches, mix, powers, running_hash, slices
+from ledgerloom.llm.words import TextSlice, by_batches, mix, running_hash, slices, span_hash
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import remove_scratch, scratch_table, scratch_tables
 
@@ -31,8 +31,7 @@ _SENT_BYTES = 32 << 20  # places found in the corpus are sent to all tasks up to
 
 
 def _string_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, kind: int = 0) -> np.ndarray:
-    raw = (sums[end] - sums[begin]) * powers(len(sums))[1][begin]
-    return mix(raw ^ np.uint64(kind))
+    return mix(span_hash(sums, begin, end) ^ np.uint64(kind << 62))
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, worst: int) -> np.ndarray:

@@ -1,13 +1,18 @@
 """Grade how toxic documents are with an ordinal regression on words and their beginnings.
 
 Grades are ordered, so one set of weights serves all of them: with s the sum of
-the weights of a document's features, the chance that its grade is above k is
+the weights of a text's features, the chance that its grade is above k is
 sigmoid(s - threshold k).  The expected severity is the sum of these chances.
 
+Documents are graded by passages of similar length, so a long one doesn't gather
+features that mean nothing.  The worst passage counts, less the logarithm of the
+number of passages: among n of them, one is n times as likely to look toxic by
+chance.
+
 Features are whole words, beginnings of several lengths, which cover inflected
-forms and compounds, and how many different words of a document share each
-beginning.  Labels only say toxic or not; toxic examples are graded 1 or 2 by how
-many different features typical of toxic documents they have.
+forms and compounds, and how many different words of a passage share each
+beginning.  Labels only say toxic or not; toxic examples are graded 1 or 2 by the
+share of their features that are typical of toxic documents.
 """
 
 from __future__ import annotations
@@ -19,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.words import TO_LOWER, TextSlice, by_batches, mix, powers, running_hash, slices, words_of
+from ledgerloom.llm.words import TO_LOWER, TextSlice, by_batches, mix, running_hash, slices, span_hash, words_of
 
+_PASSAGE = 160  # words at most
 _FEATURES = 1 << 31  # so many that long texts rarely meet a feature by chance
 _BEGINNINGS = (4, 5, 6, 8, 10, 14)  # bytes
 _SHARED_BY = (1, 2, 3, 5, 8)  # different words
@@ -30,24 +36,43 @@ def _keys(text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return text * _FEATURES + (hashes % np.uint64(_FEATURES)).astype(np.int64)
 
 
-def text_features(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct features of each text in order of text, and where each text begins."""
+@dataclass
+class Passages:
+    """Distinct features of the passages of a slice of texts, in order."""
+
+    features: np.ndarray
+    start: np.ndarray  # of each passage in ``features``, and the end of the last one
+    first: np.ndarray  # passage with which each text begins, and the number of passages
+
+
+def passages_of(texts: TextSlice) -> Passages:
+    """Each text cut into passages of equal length; a text without words is one passage without features."""
     words = words_of(texts, lower=True)
+    parts = np.maximum(-(-words.count // _PASSAGE), 1)
+    first = np.append(0, np.cumsum(parts))
+    place = np.arange(len(words.text)) - np.repeat(np.cumsum(words.count) - words.count, words.count)
+    passage = first[words.text] + place * parts[words.text] // words.count[words.text]
     sums = running_hash(TO_LOWER[texts.data])
-    back = powers(len(texts.data) + 1)[1]
-    whole, one = np.unique(_keys(words.text, words.hash), return_index=True)
-    text, begin, size = words.text[one], words.start[one], (words.end - words.start)[one]
+    whole, one = np.unique(_keys(passage, words.hash), return_index=True)
+    passage, begin, size = passage[one], words.start[one], (words.end - words.start)[one]
     found = [whole]
     for length in _BEGINNINGS:
         long = size >= length
-        start = begin[long]
-        hashes = mix((sums[start + length] - sums[start]) * back[start] + np.uint64(length))
-        shared, count = np.unique(_keys(text[long], hashes), return_counts=True)
+        hashes = span_hash(sums, begin[long], begin[long] + length) + np.uint64(length)
+        shared, count = np.unique(_keys(passage[long], mix(hashes)), return_counts=True)
         for least in _SHARED_BY:
             many = shared[count >= least]
             found.append(_keys(many // _FEATURES, mix((many % _FEATURES + least * _FEATURES).astype(np.uint64))))
     both = np.unique(np.concatenate(found))
-    return both % _FEATURES, np.searchsorted(both // _FEATURES, np.arange(len(texts) + 1))
+    return Passages(both % _FEATURES, np.searchsorted(both // _FEATURES, np.arange(first[-1] + 1)), first)
+
+
+def example_passages(texts: TextSlice) -> list[np.ndarray]:
+    """The features of one passage of each text; which one depends on the text alone."""
+    found = passages_of(texts)
+    size = np.diff(found.start)
+    chosen = found.first[:-1] + size[found.first[:-1]] % np.diff(found.first)
+    return [found.features[found.start[p] : found.start[p + 1]] for p in chosen]
 
 
 def _places(known: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -62,11 +87,12 @@ class OrdinalModel:
     weights: np.ndarray  # one per feature
     thresholds: np.ndarray  # ascending, one between each two grades
 
-    def chances_above(self, features: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """For each document and each threshold, the chance of a grade above it."""
-        weights = np.append(self.weights, 0.0)[_places(self.features, features)]
+    def chances_above(self, texts: Passages) -> np.ndarray:
+        """For each text and each threshold, the chance of a grade above it."""
+        weights = np.append(self.weights, 0.0)[_places(self.features, texts.features)]
         sums = np.concatenate([[0.0], np.cumsum(weights)])
-        score = sums[start[1:]] - sums[start[:-1]]
+        score = np.maximum.reduceat(sums[texts.start[1:]] - sums[texts.start[:-1]], texts.first[:-1])
+        score -= np.log(np.diff(texts.first))
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
@@ -99,43 +125,47 @@ def fit_ordinal(features: np.ndarray, start: np.ndarray, grade: np.ndarray, step
     return OrdinalModel(used, weights, cuts)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000) -> OrdinalModel:
-    """Fit on at most ``examples`` labelled documents, chosen by a hash of their ids.
+def fit_examples(examples: list[tuple[int, np.ndarray]]) -> OrdinalModel:
+    """Fit on pairs of toxic (0 or 1) and the features of a passage.
 
-    ``labels`` has doc_id and toxic (0 or 1); rows with a null are left out.
-    Only features that toxic documents have far more often than chance allows
-    are used.  Without toxic examples nothing is toxic.
+    Only features that toxic passages have far more often than chance allows are
+    used.  Without toxic examples nothing is toxic.
     """
-    chosen = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-
-    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = []
-        for texts in slices(batch.column("text")):
-            features, start = text_features(texts)
-            rows += [features[a:b].astype(np.int32).tobytes() for a, b in zip(start[:-1], start[1:], strict=True)]
-        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.binary())], ["toxic", "features"])
-
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int"), "text")
-    rows = found.mapInArrow(by_batches(make), "toxic int, features binary").collect()  # at most ``examples`` documents
-    rows.sort(key=lambda r: (r.toxic, bytes(r.features)))  # the order in which tasks end must not matter
-    toxic = np.array([r.toxic for r in rows], bool)
-    sets = [np.frombuffer(r.features, np.int32) for r in rows]
+    examples = sorted(examples, key=lambda e: (e[0], e[1].tobytes()))  # the order in which they come must not matter
+    toxic, sets = np.array([t for t, _ in examples], bool), [s for _, s in examples]
+    size = np.array([max(len(s), 1) for s in sets])
     if not toxic.any():
         return OrdinalModel(np.zeros(0, np.int64), np.zeros(0), np.array([20.0, 21.0]))
     known, in_toxic = np.unique(np.concatenate([s for s, bad in zip(sets, toxic, strict=True) if bad]), return_counts=True)
     known, in_toxic = known[in_toxic >= 3], in_toxic[in_toxic >= 3]
     sets = [at[at < len(known)] for at in (_places(known, features) for features in sets)]
     seen = np.bincount(np.concatenate(sets), minlength=len(known))
-    share = toxic.mean()
-    telling = in_toxic - seen * share > 5 * np.sqrt(seen * share * (1 - share) + 1e-9)
+    rate = toxic.mean()
+    telling = in_toxic - seen * rate > 5 * np.sqrt(seen * rate * (1 - rate) + 1e-9)
     sets = [known[at[telling[at]]] for at in sets]
     start = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    count = np.diff(start)
-    grade = np.where(toxic, 1 + (count > np.median(count[toxic])), 0)
+    share = np.diff(start) / size
+    grade = np.where(toxic, 1 + (share > np.median(share[toxic])), 0)
     return fit_ordinal(np.concatenate(sets), start, grade)
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = 8000) -> OrdinalModel:
+    """Fit on one passage of each of at most ``examples`` labelled documents, chosen by hashes.
+
+    ``labels`` has doc_id and toxic (0 or 1); rows with a null are left out.
+    """
+    chosen = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+
+    def make(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = [passage.astype(np.int32).tobytes() for texts in slices(batch.column("text")) for passage in example_passages(texts)]
+        return pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.binary())], ["toxic", "features"])
+
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int"), "text")
+    rows = found.mapInArrow(by_batches(make), "toxic int, features binary").collect()  # at most ``examples`` passages
+    return fit_examples([(r.toxic, np.frombuffer(r.features, np.int32)) for r in rows])
+
+
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """One row per row of ``docs``: doc_id, severity (expected grade, 0 to 2), grade and toxic.
 
@@ -146,7 +176,7 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        above = [sent.value.chances_above(*text_features(texts)) for texts in slices(batch.column("text"))]
+        above = [sent.value.chances_above(passages_of(texts)) for texts in slices(batch.column("text"))]
         above = np.concatenate(above)
         grade = (above >= 0.5).sum(1)
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(above.sum(1)), pa.array(grade, pa.int32())], ["doc_id", "severity", "grade"])
@@ -161,7 +191,7 @@ def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column(batch.schema.get_field_index("text"))
-        above = np.concatenate([sent.value.chances_above(*text_features(part))[:, 0] for part in slices(texts)])
+        above = np.concatenate([sent.value.chances_above(passages_of(part))[:, 0] for part in slices(texts)])
         return batch.filter(pa.array(above < 0.5))
 
     return docs.mapInArrow(by_batches(keep), docs.schema)

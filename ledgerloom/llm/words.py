@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
-_BASE = 0x9E3779B97F4A7C15  # any odd number: it has an inverse modulo 2**64
+_BASE = 0x9E3779B97F4A7C15
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -31,27 +31,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_powers = np.ones((2, 1), np.uint64)
+#: Strings are hashed modulo a prime, with two bases.  Modulo a power of two, some different strings of a few hundred
+#: bytes would have the same hash for every base.
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = (0x2545F491, 0x5851F42D)
+_BYTE_VALUES = [mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(base)) % _PRIME for base in _BASES]
+_powers = np.ones((4, 1), np.uint64)
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime, for products of two numbers below it and sums of up to 2**31 such numbers."""
+    x = (x & _PRIME) + (x >> np.uint64(31))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def _powers_to(n: int) -> np.ndarray:
+    """The first ``n`` powers of each base, then of their inverses."""
     global _powers
-    if _powers.shape[1] < n:
-        steps = np.full((2, n), 1, np.uint64)
-        steps[0, 1:], steps[1, 1:] = _BASE, pow(_BASE, -1, 1 << 64)
-        _powers = np.multiply.accumulate(steps, axis=1)
-    return _powers[0, :n], _powers[1, :n]
+    while _powers.shape[1] < n:
+        steps = [pow(b, sign * _powers.shape[1], int(_PRIME)) for sign in (1, -1) for b in _BASES]
+        _powers = np.hstack([_powers, _modulo(_powers * np.array(steps, np.uint64)[:, None])])
+    return _powers[:, :n]
 
 
 def running_hash(data: np.ndarray) -> np.ndarray:
-    """Sums S with S[b] - S[a] = hash of data[a:b] times base**a, for any a <= b."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * powers(len(data))[0], out=sums[1:])
+    """Sums from which ``span_hash`` takes the hash of any part of ``data``, one row for each base."""
+    sums = np.zeros((2, len(data) + 1), np.uint64)
+    for k, powers in enumerate(_powers_to(len(data))[:2]):
+        np.cumsum(_modulo(_BYTE_VALUES[k][data] * powers), out=sums[k, 1:])
     return sums
 
 
+def span_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 62-bit hash of each part data[begin:end], not yet spread evenly."""
+    inverse = _powers_to(sums.shape[1])[2:]
+    one, two = (_modulo(_modulo(sums[k][end] - sums[k][begin]) * inverse[k][begin]) for k in range(2))
+    return (one << np.uint64(31)) | two
+
+
 @dataclass
 class TextSlice:
     """Texts ``first`` to ``first + len(starts) - 2`` of a column, as bytes with the start of each text."""
@@ -103,7 +120,7 @@ def words_of(texts: TextSlice, lower: bool = False) -> Words:
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = running_hash(data)
-    hashes = mix((sums[end] - sums[start]) * powers(len(data) + 1)[1][start])
+    hashes = mix(span_hash(sums, start, end))
     before = np.searchsorted(start, texts.starts)
     count = np.diff(before)
     return Words(np.repeat(np.arange(len(texts)), count), start, end, hashes, count)

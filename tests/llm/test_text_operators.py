@@ -195,6 +195,17 @@ def test_quality_limits_follow_the_spread_of_each_group(spark):
     assert a.high_repeats < 0.15 < b.high_repeats
 
 
+def test_strings_that_collide_modulo_powers_of_two_differ(spark):
+    # Made up: for every odd base, these two have the same polynomial hash modulo 2**64.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = "".join("ba"[i.bit_count() % 2] for i in range(1024))
+    rows = [(1, f"{one}\n{two}", "en", "s"), (2, one, "en", "s"), (3, two, "en", "s"), (4, f"{one}\n{one}", "en", "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    assert {i: r.n_dup_lines for i, r in _by_id(text_counts(docs)).items()} == {1: 0, 2: 0, 3: 0, 4: 1}
+    assert {i: r.component_id for i, r in _by_id(similar_groups(docs)).items()} == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert {i: r.n_removed for i, r in _by_id(cut_repeated_passages(docs, 1024)).items()} == {1: 0, 2: 1024, 3: 1024, 4: 2049}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark, mid_dir):
     return spark.read.parquet(f"{mid_dir}/documents.parquet"), spark.read.parquet(f"{mid_dir}/labels.parquet")
@@ -219,6 +230,25 @@ def test_toxicity_on_held_out_labels(corpus):
     assert without_toxic(docs, model).count() == graded.filter("not toxic").count()
 
 
+def test_long_documents_are_toxic_only_if_a_passage_is(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    model = fit_toxicity(docs, labels.filter("doc_id % 2 = 0"))
+    held_out = docs.join(labels.filter("doc_id % 2 = 1"), "doc_id").filter("length(text) between 1000 and 3000").select("lang", "toxic", "text")
+    groups, rng, rows = defaultdict(list), random.Random(3), []
+    for r in held_out.collect():
+        groups[r.lang, r.toxic].append(r.text)
+    for lang in {lang for lang, _ in groups}:
+        for i in range(80):  # about 60,000 characters each
+            parts = rng.sample(groups[lang, 0], 30) + ([rng.choice(groups[lang, 1])] if i % 2 else [])
+            rng.shuffle(parts)
+            rows.append((i, "\n".join(parts), lang, i % 2))
+    joined = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int").repartition(8)
+    stay = {(r.lang, r.toxic): r["count"] for r in without_toxic(joined, model).groupBy("lang", "toxic").count().collect()}
+    for lang in {lang for lang, _ in groups}:
+        assert stay.get((lang, 0), 0) >= 36 and stay.get((lang, 1), 0) <= 12, (lang, stay)
+
+
 @pytest.mark.parametrize("case", ["late letters", "many forms"])
 def test_toxicity_tells_words_with_one_beginning_apart(spark, case):
     # Invented words: clean and toxic documents share all beginnings of six bytes.
