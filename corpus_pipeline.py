@@ -3,12 +3,18 @@
 Each stage takes (spark, docs, data_dir) and returns the documents that go on;
 the last one returns their token ids.  Every stage's result is written to shared
 storage and read again for the next, so a lost executor never repeats more than
-the stage at work.  Once a result is written, the next stage removes the scratch
-tables that went into it.
+the stage at work.  A stage removes the scratch tables of earlier ones unless its
+documents are still read from them.
+
+All stages treat odd rows alike: a null text counts as empty, and an empty text
+is a document like any other.  Rows that repeat an id and a text leave one
+document.  Other columns go through unchanged, up to the last stage.  Without
+documents the result is empty.
 """
 
 from __future__ import annotations
 
+import os
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +29,20 @@ from ledgerloom.sources.storage import new_run_id, remove_scratch, scratch_table
 from ledgerloom.sources.tables import table_path
 
 
-_spent: list[tuple] = []  # scratch tables of the stage before
+_left: list[tuple] = []  # scratch tables of earlier stages
 
 
 def _stage(step):
     @wraps(step)
     def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-        remove_scratch(_spent)
-        before = len(scratch_tables())
-        result = step(spark, docs, data_dir)
-        _spent[:] = scratch_tables()[before:]
-        return result
+        read = {part for file in docs.inputFiles() for part in file.split("/")}
+        done = [table for table in _left if table[1].getName() not in read]
+        remove_scratch(done)
+        before = scratch_tables()
+        try:
+            return step(spark, docs, data_dir)
+        finally:
+            _left[:] = [t for t in _left if t not in done] + [t for t in scratch_tables() if t not in before]
 
     return run
 
@@ -80,6 +89,8 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the whole ``documents`` table; each run keeps its results in a folder of its own."""
+    if not os.path.isfile(piece_model()):  # the last stage needs it, hours later
+        raise FileNotFoundError(piece_model())
     docs, folder = documents(spark, data_dir), store_path(spark, "corpus", new_run_id())
     for name, stage in STAGES:
         path = f"{folder}/{name.replace(' ', '-')}"

@@ -119,8 +119,11 @@ def scratch_tables() -> list[tuple]:
 
 @atexit.register
 def remove_scratch(tables: list[tuple] | None = None) -> None:
-    """Remove the folders of ``tables``, as listed by ``scratch_tables``, or of all; what reads them must be done."""
-    for table in scratch_tables() if tables is None else tables:
+    """Remove the folders of ``tables``, as listed by ``scratch_tables``, or of all; what reads them must be done.
+
+    Tables that are removed already are passed over.
+    """
+    for table in [t for t in scratch_tables() if tables is None or t in tables]:
         _scratch.remove(table)
         fs, path = table
         try:
