@@ -8,7 +8,9 @@ small table of row counts per partition (one row per input partition) gives
 each partition its offset, and the key is start + offset + position + 1.
 
 No shuffle or sort of the rows is needed; the write is the only full pass.
-A retried write task commits one attempt per partition, so positions within a
+The copy is removed when the process ends.  Rows that are about to be fanned out
+by a join are better numbered before it: ``offset_results`` writes the short
+input and tells each row which keys its results get.  A retried write task commits one attempt per partition, so positions within a
 partition are always 0..n-1 and keys stay unique and dense after executor
 loss.  Every later use reads the written rows, so a dimension's keys never
 change between the fact that references them and the dimension itself.
@@ -19,33 +21,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.storage import new_run_id, store_path
+from ledgerloom.operators.partitioning import target_partitions
+from ledgerloom.sources.storage import scratch_table
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the position in the low 33 bits
 
 
+def _tagged(df: DataFrame, label: str) -> DataFrame:
+    return scratch_table(df.withColumn("__tag", F.monotonically_increasing_id()), label).withColumn(
+        "__part", F.shiftrightunsigned("__tag", _POSITION_BITS)
+    )
+
+
+def _before_each_part(tagged: DataFrame, n: Column) -> DataFrame:
+    """(__part, __before): the sum of ``n`` over all partitions before.  One row per written partition."""
+    sizes = tagged.groupBy("__part").agg(F.sum(n).alias("__n"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+
+
 def assign_surrogate_keys(df: DataFrame, key_name: str, start: int | Column = 0) -> DataFrame:
     """Return ``df`` with ``key_name`` = distinct integers start+1 .. start+count(df), as bigint, first.
 
     ``start`` may be a literal or a scalar column (for example the maximum
     existing key of a previous load).
     """
-    spark = df.sparkSession
-    tag = "__key_tag"
-    path = store_path(spark, "keys", new_run_id(key_name))
-    df.withColumn(tag, F.monotonically_increasing_id()).write.parquet(path)
-    tagged = spark.read.parquet(path)
-    part = F.shiftrightunsigned(F.col(tag), _POSITION_BITS)
-    pos = F.col(tag).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    sizes = tagged.groupBy(part.alias("__part")).agg(F.count("*").alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__off"),
-    )
+    tagged = _tagged(df, key_name.replace("_", "-"))
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    # One offset row per written partition: bounded by the partition count, not the data size.
-    keyed = tagged.join(F.broadcast(offsets), part == F.col("__part"))
-    key = (start_col + F.col("__off") + pos + F.lit(1)).cast("bigint").alias(key_name)
+    keyed = tagged.join(F.broadcast(_before_each_part(tagged, F.lit(1))), "__part")
+    position = F.col("__tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    key = (start_col + F.col("__before") + position + F.lit(1)).cast("bigint").alias(key_name)
     return keyed.select(key, *[F.col(c) for c in df.columns])
+
+
+def offset_results(rows: DataFrame, n_results: str, name: str = "offset") -> DataFrame:
+    """Add ``name``: how many results all rows before this one have, where a row has ``n_results``.
+
+    Keys offset+1 .. offset+n are then free for the results of each row, and all
+    keys together have no gaps.  The rows are written once, which fixes their
+    order, and come back dealt evenly over enough tasks for a join that fans
+    them out.
+    """
+    tagged = _tagged(rows, "offsets")
+    parts = _before_each_part(tagged, F.col(n_results))
+    earlier = Window.partitionBy("__part").orderBy("__tag").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum(n_results).over(earlier), F.lit(0))
+    placed = tagged.withColumn(name, within).join(F.broadcast(parts), "__part")
+    placed = placed.withColumn(name, F.col(name) + F.col("__before")).drop("__part", "__tag", "__before")
+    return placed.repartition(max(target_partitions(rows), tagged.rdd.getNumPartitions()))

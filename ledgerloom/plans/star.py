@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.casts import try_date, try_decimal, try_int
 from ledgerloom.functions.text import clean_text
 from ledgerloom.operators.joins import broadcast_if_small, fan_out_join
-from ledgerloom.operators.keys import assign_surrogate_keys
+from ledgerloom.operators.keys import assign_surrogate_keys, offset_results
 from ledgerloom.operators.partitioning import spread_rows
+from ledgerloom.schemas import SALES_COLUMNS
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 
@@ -34,10 +35,11 @@ FACT_COLUMNS = (
 )
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """Clean and type every bronze field once; names follow the silver tables."""
-    c = {name: clean_text(name) for name in raw.columns}
+def typed_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and type every bronze field once; names follow the silver tables.  Columns in ``keep`` stay as they are."""
+    c = {name: clean_text(name) for name in SALES_COLUMNS}
     return raw.select(
+        *keep,
         try_int(c["OrderLineID"], cleaned=True).alias("order_line_id"),
         try_int(c["OrderID"], cleaned=True).alias("order_id"),
         try_int(c["CustomerID"], cleaned=True).alias("customer_id"),
@@ -118,21 +120,36 @@ def dim_customer_history(lines: DataFrame, lookup: DataFrame, as_of: dt.datetime
     return stamp_current(keyed, as_of)
 
 
-def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales fact: each line once per matching customer row and product row, with a sales_key.
+def _spellings(dimension: DataFrame, id_name: str, key: str) -> DataFrame:
+    """Keys of a dimension with their place, from 0, among the rows that share an id."""
+    place = F.row_number().over(Window.partitionBy(id_name).orderBy(key)) - 1
+    return dimension.select(id_name, key, place.alias(f"{key}_place"))
+
+
+def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame, start: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales fact: each line once per matching customer row and product row, with sales_key from ``start`` + 1.
 
     No deduplication: repeated lines stay.  A bad measure or date is NULL and
     the line stays; a line without a matching customer or product is dropped.
+    Columns of the lines named in ``keep`` follow the key.
+
+    A line's number of fact rows is known before the join, so lines are
+    numbered, not fact rows, and the fact is never written to be numbered.
     """
     measures = spread_rows(
         lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
-            "order_line_id", "order_id", "customer_id", "product_id", "quantity",
+            *keep, "order_line_id", "order_id", "customer_id", "product_id", "quantity",
             "unit_price", "line_amount", "order_date", "delivery_date",
         )
     )
-    joined = fan_out_join(measures, customers.select("customer_key", "customer_id"), "customer_id")
-    joined = fan_out_join(joined, products.select("product_key", "product_id"), "product_id")
-    return assign_surrogate_keys(joined.select(*FACT_COLUMNS), "sales_key")
+    for dimension, id_name in ((customers, "customer_id"), (products, "product_id")):
+        spelled = dimension.groupBy(id_name).agg(F.count("*").alias(f"{id_name}_rows"))
+        measures = measures.join(broadcast_if_small(spelled), id_name)
+    numbered = offset_results(measures.withColumn("n", F.col("customer_id_rows") * F.col("product_id_rows")), "n")
+    joined = fan_out_join(numbered, _spellings(products, "product_id", "product_key"), "product_id")
+    joined = fan_out_join(joined, _spellings(customers, "customer_id", "customer_key"), "customer_id")
+    place = F.col("customer_key_place") * F.col("product_id_rows") + F.col("product_key_place")
+    return joined.select((F.lit(start) + F.col("offset") + place + 1).cast("bigint").alias("sales_key"), *keep, *FACT_COLUMNS)
 
 
 def sales_line_quarantine(raw: DataFrame) -> DataFrame:
