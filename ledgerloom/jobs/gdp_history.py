@@ -17,6 +17,7 @@ from ledgerloom.plans import gdp, gdp_history
 from ledgerloom.schemas import GDP_HISTORY
 from ledgerloom.sources.storage import RunStore, new_run_id, store_path
 from ledgerloom.sources.tables import read_table, stream_table
+from ledgerloom.streaming.gdp_rejections import RejectionStore, follow_snapshot_files, rejected_files
 from ledgerloom.streaming.gdp_refresh import GdpHistoryStore, refresh_from_stream
 
 log = logging.getLogger(__name__)
@@ -124,6 +125,19 @@ def gdp_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current()
 
 
+def gdp_refresh_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed snapshot files that a refresh rejects, as a later snapshot was applied before they landed."""
+    root = store_path(spark, "gdp", "rejections", new_run_id())
+    store = RejectionStore(spark, f"{root}/batches")
+    follow_snapshot_files(store, stream_table(spark, data_dir, "gdp_snapshot_files"), f"{root}/_checkpoint")
+    found = store.rejections()
+    return rejected_files(_no_files(spark)) if found is None else found
+
+
+def _no_files(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "file_id bigint, landed_at timestamp_ntz, snapshot_at timestamp_ntz, n_rows bigint")
+
+
 def pages_to_snapshots(pages: DataFrame) -> DataFrame:
     """Long GDP rows of each page with the page's fetch time as the snapshot time."""
     long = gdp.long_rows(gdp.gdp_table_cells(pages))
@@ -236,3 +250,8 @@ def gdp_stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 GDP_STALE_SNAPSHOTS_SQL = """WITH l AS (SELECT max(ValidFrom) AS last_applied FROM gdp_history)
 SELECT s.staged_at, count(*) AS n_rows, l.last_applied FROM gdp_staging s, l
 WHERE s.staged_at < l.last_applied GROUP BY s.staged_at, l.last_applied"""
+
+GDP_REFRESH_REJECTIONS_SQL = """SELECT file_id, snapshot_at, last_applied_at, n_rows, landed_at AS rejected_at FROM (
+  SELECT *, coalesce(len(rows), 0) AS n_rows,
+    max(snapshot_at) OVER (ORDER BY landed_at, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_applied_at
+  FROM gdp_snapshot_files) WHERE snapshot_at < last_applied_at"""

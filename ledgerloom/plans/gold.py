@@ -16,7 +16,7 @@ from ledgerloom.functions.segments import (
 )
 from ledgerloom.operators.joins import fan_out_join
 from ledgerloom.operators.partitioning import spread_rows
-from ledgerloom.plans.star import customer_tuples, product_tuples
+from ledgerloom.plans.star import Spellings, contact_tuples
 
 DEFAULT_REPORT_DATE = dt.date(2025, 1, 1)
 
@@ -57,61 +57,56 @@ def gold_sales_performance(fact: DataFrame) -> DataFrame:
 
 
 def master_sales(
-    performance: DataFrame, customers: DataFrame, contacts: DataFrame, products: DataFrame
+    performance: DataFrame, customers: DataFrame, contacts: DataFrame, products: DataFrame,
+    customer_key: str = "customer_key", product_key: str = "product_key",
 ) -> DataFrame:
     """The master report as a composition of the four gold views.
 
-    Left joins: customers on customer_key, current contacts on customer_id (k
-    contacts give k rows), products on product_key.
+    Each line meets its customer and product rows, which are always there, and
+    each current contact of the customer; a customer without any gives one row of
+    NULLs.  Customers are paired with their contacts first, a table that grows
+    with customers, not lines.  While the lookups are small, lines are expanded
+    where they are, without a shuffle; beyond that they are dealt out by
+    customer, and a busy customer's lines go to as many tasks as their report
+    rows need.
     """
-    p = performance.alias("p")
-    c = customers.alias("c")
-    k = contacts.alias("k")
-    g = products.alias("g")
-    joined = (
-        p.join(c, F.col("p.customer_key") == F.col("c.customer_key"), "left")
-        .join(k, F.col("c.customer_id") == F.col("k.customer_id"), "left")
-        .join(g, F.col("p.product_key") == F.col("g.product_key"), "left")
-    )
-    return joined.select(
-        "p.order_id", "p.order_date", "p.delivery_date", "p.days_to_deliver", "p.delivery_status",
-        "p.quantity", "p.unit_price", "p.line_amount", "c.customer_name", "c.gender", "c.age_group",
-        "k.country_name", "k.region", "k.email", "g.product_name", "g.brand", "g.brand_tier",
+    people = customers.join(contacts.select("customer_id", "country_name", "region", "email"), "customer_id", "left").select(
+        customer_key, "customer_name", "gender", "age_group", "country_name", "region", "email"
     )
+    goods = products.select(product_key, "product_name", "brand", "brand_tier")
+    return fan_out_join(fan_out_join(spread_rows(performance), goods, product_key), people, customer_key).select(*MASTER_COLUMNS)
 
 
-def master_sales_from_lines(
-    lines: DataFrame, contacts: DataFrame, as_of: dt.date = DEFAULT_REPORT_DATE
-) -> DataFrame:
-    """The master report straight from typed lines, without materializing surrogate keys.
+def master_sales_from_lines(lines: DataFrame, spellings: Spellings, lookup: DataFrame, as_of: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The master report straight from typed lines, without surrogate keys.
 
     A fact row is a (line, customer row, product row) triple and the report only
-    shows the dimensions' attributes, so joining the lines to the distinct
-    customer and product tuples on their business ids gives the same rows as
-    going through the keyed fact, while skipping three key assignments.
-
-    Each customer row is first paired with that customer's current contacts (a
-    customer with none keeps one row of NULLs), a table that grows with
-    customers, not lines.  While that table is small, lines are expanded where
-    they are, without a shuffle; beyond that, lines are dealt out by customer,
-    and a busy customer's lines go to as many tasks as their report rows need.
+    shows the dimensions' attributes, so joining lines on the business ids gives
+    the same rows as going through the keyed fact.
     """
-    customers = gold_customers(customer_tuples(lines), as_of).select(
-        "customer_id", "customer_name", "gender", "age_group"
-    )
-    people = customers.join(
-        contacts.select("customer_id", "country_name", "region", "email"), "customer_id", "left"
-    )
-    products = gold_products(product_tuples(lines)).select(
-        "product_id", "product_name", "brand", "brand_tier"
-    )
+    # Per-line columns are computed before the joins, once per line rather than per report row.
     days = days_to_deliver("order_date", "delivery_date")
-    facts = spread_rows(
-        lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
-            "order_id", "customer_id", "product_id", "quantity", "unit_price",
-            "line_amount", "order_date", "delivery_date",
-            days.alias("days_to_deliver"), delivery_status(days).alias("delivery_status"),
-        )
+    facts = lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "order_id", "customer_id", "product_id", "quantity", "unit_price", "line_amount", "order_date", "delivery_date",
+        days.alias("days_to_deliver"), delivery_status(days).alias("delivery_status"),
     )
-    # Per-line columns are computed before the joins, once per line rather than per report row.
-    return fan_out_join(fan_out_join(facts, products, "product_id"), people, "customer_id").select(*MASTER_COLUMNS)
+    contacts = contact_tuples(spellings.contacts, lookup)
+    return master_sales(facts, gold_customers(spellings.customers, as_of), contacts, gold_products(spellings.products), "customer_id", "product_id")
+
+
+def gold_views(silver: dict[str, DataFrame], as_of: dt.date = DEFAULT_REPORT_DATE) -> dict[str, DataFrame]:
+    """The gold views over one set of silver tables, by name, also defined as views of the session."""
+    views = {
+        "gold_products": gold_products(silver["dim_products"]),
+        "gold_customers": gold_customers(silver["dim_customers"], as_of),
+        "gold_customer_contact_current": gold_customer_contact_current(silver["dim_customer_history"]),
+        "gold_sales_performance": gold_sales_performance(silver["fact_sales"]),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return views
+
+
+def master_view(views: dict[str, DataFrame]) -> DataFrame:
+    """The master report over the gold views."""
+    return master_sales(*[views[n] for n in ("gold_sales_performance", "gold_customers", "gold_customer_contact_current", "gold_products")])

@@ -16,6 +16,7 @@ distinct keys, not to report rows.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,65 +24,80 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.segments import days_to_deliver, delivery_status
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.plans.gold import DEFAULT_REPORT_DATE, gold_customers, gold_products
-from ledgerloom.plans.star import customer_tuples, product_tuples
+from ledgerloom.plans.star import contact_tuples, distinct_spellings
 from ledgerloom.sources.storage import scratch_table
 
 MONEY = "decimal(28,2)"
 
 
-def fact_lines(lines: DataFrame) -> DataFrame:
-    """Lines that reach the fact (valid customer and product id), with line-level report columns."""
-    days = days_to_deliver("order_date", "delivery_date")
-    return lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
+@dataclass(frozen=True)
+class Sales:
+    """What reports read: one row per line or fact row, and the lookups that it meets.
+
+    ``facts`` links to ``customers`` and ``products`` by the named columns, and
+    customers to ``contacts`` by customer_id.
+    """
+
+    facts: DataFrame
+    customers: DataFrame
+    products: DataFrame
+    contacts: DataFrame
+    customer_key: str
+    product_key: str
+
+
+def sales_from_lines(lines: DataFrame, lookup: DataFrame, as_of: dt.date = DEFAULT_REPORT_DATE) -> Sales:
+    """Sales straight from typed lines; they are read once for the lookups and once by each report."""
+    days, spellings = days_to_deliver("order_date", "delivery_date"), distinct_spellings(lines)
+    facts = lines.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select(
         "customer_id", "product_id", "order_id", "order_date", "quantity", "line_amount",
         days.alias("days_to_deliver"), delivery_status(days).alias("delivery_status"),
-        F.trunc("order_date", "month").alias("month"),
     )
+    contacts = scratch_table(contact_tuples(spellings.contacts, lookup), "contacts")
+    return Sales(facts, gold_customers(spellings.customers, as_of), gold_products(spellings.products), contacts, "customer_id", "product_id")
+
 
+def sales_from_views(views: dict[str, DataFrame]) -> Sales:
+    """Sales through the gold views over committed silver tables (see ``gold.gold_views``)."""
+    tables = [views[n] for n in ("gold_sales_performance", "gold_customers", "gold_products", "gold_customer_contact_current")]
+    return Sales(*tables, "customer_key", "product_key")
 
-def customer_weights(lines: DataFrame, contacts: DataFrame | None, attrs: list[str],
-                     as_of: dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
-    """(customer_id, *attrs, w): rows each line of the customer yields per attribute value.
 
-    With ``contacts`` the weight counts (spelling, contact) pairs, a customer
+def customer_weights(sales: Sales, attrs: list[str], contacts: bool) -> DataFrame:
+    """(customer key, *attrs, w_c): rows each fact of the customer yields per attribute value.
+
+    With ``contacts`` the weight counts (customer row, contact) pairs, a customer
     without contacts counting once with NULL contact columns; without it,
-    spellings only (the fact's own fan-out).
+    customer rows only (the fact's own fan-out).
     """
-    located = [] if contacts is None else [a for a in attrs if a in contacts.columns]
+    located = [a for a in attrs if contacts and a in sales.contacts.columns]
     personal = [a for a in attrs if a not in located]
-    people = gold_customers(customer_tuples(lines), as_of).groupBy("customer_id", *personal).agg(F.count("*").alias("w_c"))
-    if contacts is None:
-        return people
-    # Spellings and contacts are counted apart and multiplied, so their pairs are never built.
-    places = contacts.groupBy("customer_id", *located).agg(F.count("*").alias("w_k"))
-    weight = F.col("w_c") * F.coalesce("w_k", F.lit(1))
-    return people.join(places, "customer_id", "left").select("customer_id", *attrs, weight.alias("w_c"))
-
-
-def product_weights(lines: DataFrame, attrs: list[str]) -> DataFrame:
-    """(product_id, *attrs, w_p): product spellings per attribute value."""
-    return gold_products(product_tuples(lines)).groupBy("product_id", *attrs).agg(F.count("*").alias("w_p"))
+    ids = list(dict.fromkeys((sales.customer_key, "customer_id")))
+    people = sales.customers.groupBy(*ids, *personal).agg(F.count("*").alias("w_c"))
+    if contacts:
+        # Customer rows and contacts are counted apart and multiplied, so their pairs are never built.
+        places = sales.contacts.groupBy("customer_id", *located).agg(F.count("*").alias("w_k"))
+        people = people.join(places, "customer_id", "left").withColumn("w_c", F.col("w_c") * F.coalesce("w_k", F.lit(1)))
+    return people.select(sales.customer_key, *attrs, "w_c")
 
 
-def weighted(lines: DataFrame, contacts: DataFrame | None, line_keys: list[str], cust_attrs: list[str],
-             prod_attrs: list[str], measures: dict[str, Column], where: Column | None = None) -> DataFrame:
-    """Aggregate fact lines per (customer_id, product_id, *line_keys), then attach weights.
+def weighted(sales: Sales, line_keys: list[str], cust_attrs: list[str], prod_attrs: list[str],
+             measures: dict[str, Column], where: Column | None = None, contacts: bool = True) -> DataFrame:
+    """Aggregate facts per (customer, product, *line_keys), then attach weights.
 
     Returns one row per (aggregate, customer attribute value, product attribute
     value) with the ``measures`` and ``w`` = the number of report rows each
-    aggregated line stands for.  ``where`` filters lines, never the
-    dimensions, which are always built from all lines.
+    aggregated fact stands for.  ``where`` filters facts, never the dimensions,
+    which are always built from all lines.
     """
-    facts = fact_lines(lines)
+    facts = sales.facts.withColumn("month", F.trunc("order_date", "month"))
     if where is not None:
         facts = facts.filter(where)
-    cube = facts.groupBy("customer_id", "product_id", *line_keys).agg(
-        *[expr.alias(name) for name, expr in measures.items()]
-    )
-    cw = broadcast_if_small(customer_weights(lines, contacts, cust_attrs))
-    pw = broadcast_if_small(product_weights(lines, prod_attrs))
+    cube = facts.groupBy(sales.customer_key, sales.product_key, *line_keys).agg(*[expr.alias(name) for name, expr in measures.items()])
+    cw = broadcast_if_small(customer_weights(sales, cust_attrs, contacts))
+    pw = broadcast_if_small(sales.products.groupBy(sales.product_key, *prod_attrs).agg(F.count("*").alias("w_p")))
     return (
-        cube.join(cw, "customer_id").join(pw, "product_id")
+        cube.join(cw, sales.customer_key).join(pw, sales.product_key)
         .withColumn("w", F.col("w_c") * F.col("w_p"))
     )
 
@@ -91,9 +107,9 @@ def _scaled_sum(col: str, cast: str | None = None) -> Column:
     return s.cast(cast) if cast else s
 
 
-def revenue_by_country_month(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def revenue_by_country_month(sales: Sales) -> DataFrame:
     """Monthly lines, units and revenue per current customer country and region."""
-    rows = weighted(lines, contacts, ["month"], ["country_name", "region"], [], {
+    rows = weighted(sales, ["month"], ["country_name", "region"], [], {
         "n": F.count("*"), "units": F.sum("quantity"), "revenue": F.sum("line_amount"),
     })
     return rows.groupBy("country_name", "region", "month").agg(
@@ -103,9 +119,9 @@ def revenue_by_country_month(lines: DataFrame, contacts: DataFrame) -> DataFrame
     )
 
 
-def sales_by_segment(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def sales_by_segment(sales: Sales) -> DataFrame:
     """Lines, distinct orders, revenue and revenue share per age group, gender and brand tier."""
-    rows = weighted(lines, contacts, ["order_id"], ["age_group", "gender"], ["brand_tier"], {
+    rows = weighted(sales, ["order_id"], ["age_group", "gender"], ["brand_tier"], {
         "n": F.count("*"), "revenue": F.sum("line_amount"),
     })
     seg = rows.groupBy("age_group", "gender", "brand_tier").agg(
@@ -117,9 +133,9 @@ def sales_by_segment(lines: DataFrame, contacts: DataFrame) -> DataFrame:
     return seg.select("*", (F.col("revenue").cast("double") / total.cast("double")).alias("share"))
 
 
-def delivery_performance_by_region(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def delivery_performance_by_region(sales: Sales) -> DataFrame:
     """Per region: lines by delivery band, lines without lead time, average lead time, share fast."""
-    rows = weighted(lines, contacts, ["delivery_status"], ["region"], [], {
+    rows = weighted(sales, ["delivery_status"], ["region"], [], {
         "n": F.count("*"), "n_unknown": F.count_if(F.col("days_to_deliver").isNull()),
         "days_sum": F.sum("days_to_deliver"), "days_n": F.count("days_to_deliver"),
     })
@@ -140,14 +156,14 @@ def delivery_performance_by_region(lines: DataFrame, contacts: DataFrame) -> Dat
     )
 
 
-def delivery_days_quantiles(lines: DataFrame, contacts: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+def delivery_days_quantiles(sales: Sales, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Per region: rows with a lead time and the nearest-rank quantiles of lead time.
 
     Lead times are integers, so the weighted histogram (region, days) is small;
     a running count over it gives the exact nearest-rank value, which is a
     member of the group and meets any rank tolerance.
     """
-    rows = weighted(lines, contacts, ["days_to_deliver"], ["region"], [], {"n": F.count("*")},
+    rows = weighted(sales, ["days_to_deliver"], ["region"], [], {"n": F.count("*")},
                     where=F.col("days_to_deliver").isNotNull())
     hist = (
         rows.filter(F.col("days_to_deliver").isNotNull())
@@ -166,45 +182,45 @@ def delivery_days_quantiles(lines: DataFrame, contacts: DataFrame, qs=(0.5, 0.9,
     return cum.groupBy("region").agg(F.first("n").alias("n"), *picks)
 
 
-def master_country_totals(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def master_country_totals(sales: Sales) -> DataFrame:
     """Per current country: master-report rows and revenue."""
-    rows = weighted(lines, contacts, [], ["country_name"], [], {"n": F.count("*"), "revenue": F.sum("line_amount")})
+    rows = weighted(sales, [], ["country_name"], [], {"n": F.count("*"), "revenue": F.sum("line_amount")})
     return rows.groupBy("country_name").agg(
         _scaled_sum("n").alias("n_lines"), _scaled_sum("revenue", MONEY).alias("revenue")
     )
 
 
-def buying_customers_by_country(lines: DataFrame, contacts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def buying_customers_by_country(sales: Sales, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buying customers per current country (HyperLogLog++ sketches).
 
     Each customer meets each of its countries once, whatever the number of its
     lines and contacts; then each task builds one sketch per country.
     """
-    buyers = fact_lines(lines).select("customer_id").distinct()
-    located = buyers.join(contacts.select("customer_id", "country_name").distinct(), "customer_id", "left")
+    buyers = sales.facts.select("customer_id").distinct()
+    located = buyers.join(sales.contacts.select("customer_id", "country_name").distinct(), "customer_id", "left")
     return located.groupBy("country_name").agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("est_customers")
     )
 
 
-def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_products(sales: Sales, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all fact rows, with their fact-row counts.
 
     Counts come from lines aggregated per (product, customer) and scaled by the
     spelling fan-out, so they are exact; the threshold is applied to the total.
     """
-    rows = weighted(lines, None, [], [], [], {"n": F.count("*")})
+    rows = weighted(sales, [], [], [], {"n": F.count("*")}, contacts=False)
     per_product = scratch_table(rows.groupBy("product_id").agg(_scaled_sum("n").alias("est_lines")), "product-lines")
     total = per_product.agg(F.sum("est_lines").alias("__N"))  # one row
     return per_product.join(F.broadcast(total), F.col("est_lines") >= F.lit(share) * F.col("__N")).drop("__N")
 
 
-def customer_revenue_summary(lines: DataFrame) -> DataFrame:
+def customer_revenue_summary(sales: Sales) -> DataFrame:
     """Per customer id over the fact: distinct orders, fact rows, revenue, first and last order date."""
-    rows = weighted(lines, None, ["order_id"], [], [], {
+    rows = weighted(sales, ["order_id"], [], [], {
         "n": F.count("*"), "revenue": F.sum("line_amount"),
         "first_order": F.min("order_date"), "last_order": F.max("order_date"),
-    })
+    }, contacts=False)
     return rows.groupBy("customer_id").agg(
         F.countDistinct("order_id").alias("n_orders"),
         _scaled_sum("n").alias("n_lines"),
@@ -214,11 +230,11 @@ def customer_revenue_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_revenue(lines: DataFrame, k: int = 20) -> DataFrame:
+def top_products_by_revenue(sales: Sales, k: int = 20) -> DataFrame:
     """Top ``k`` product spellings by revenue within each brand tier (fact rows, no contact fan-out)."""
-    rows = weighted(lines, None, [], [], ["product_name", "brand", "brand_tier"], {
+    rows = weighted(sales, [], [], ["product_name", "brand", "brand_tier"], {
         "revenue": F.sum("line_amount"), "units": F.sum("quantity"),
-    })
+    }, contacts=False)
     g = rows.groupBy("brand_tier", "product_id", "product_name", "brand").agg(
         _scaled_sum("revenue", MONEY).alias("revenue"), _scaled_sum("units", "bigint").alias("units")
     )
@@ -231,11 +247,11 @@ def top_products_by_revenue(lines: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def monthly_revenue_running_total(lines: DataFrame) -> DataFrame:
+def monthly_revenue_running_total(sales: Sales) -> DataFrame:
     """Monthly revenue per brand tier with a running total and the change against the previous month."""
-    rows = weighted(lines, None, ["month"], [], ["brand_tier"], {
+    rows = weighted(sales, ["month"], [], ["brand_tier"], {
         "revenue": F.sum(F.coalesce(F.col("line_amount"), F.lit(0).cast("decimal(18,2)")))
-    }, where=F.col("order_date").isNotNull())
+    }, where=F.col("order_date").isNotNull(), contacts=False)
     g = rows.groupBy("brand_tier", "month").agg(_scaled_sum("revenue", MONEY).alias("revenue"))
     w = Window.partitionBy("brand_tier").orderBy("month")
     prev = F.lag("revenue").over(w)
@@ -251,10 +267,10 @@ def monthly_revenue_running_total(lines: DataFrame) -> DataFrame:
     )
 
 
-def contact_fanout(lines: DataFrame, contacts: DataFrame) -> DataFrame:
+def contact_fanout(sales: Sales) -> DataFrame:
     """Customers with several current contacts: contacts, fact rows, master rows and the extra rows."""
-    n_contacts = contacts.groupBy("customer_id").agg(F.count("*").alias("n_contacts")).filter(F.col("n_contacts") >= 2)
-    rows = weighted(lines, None, [], [], [], {"n": F.count("*")})
+    n_contacts = sales.contacts.groupBy("customer_id").agg(F.count("*").alias("n_contacts")).filter(F.col("n_contacts") >= 2)
+    rows = weighted(sales, [], [], [], {"n": F.count("*")}, contacts=False)
     facts = rows.groupBy("customer_id").agg(_scaled_sum("n").alias("n_fact_rows"))
     j = n_contacts.join(facts, "customer_id", "left").fillna(0, subset=["n_fact_rows"])
     return j.select(

@@ -13,6 +13,7 @@ customer contact history keeps every distinct contact as a current row.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ledgerloom.operators.joins import broadcast_if_small, fan_out_join
 from ledgerloom.operators.keys import assign_surrogate_keys, offset_results
 from ledgerloom.operators.partitioning import spread_rows
 from ledgerloom.schemas import SALES_COLUMNS
+from ledgerloom.sources.storage import scratch_table
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1)
 
@@ -70,6 +72,28 @@ def customer_tuples(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("customer_id").isNotNull()).select(*CUSTOMER_COLUMNS).distinct()
 
 
+class Spellings(NamedTuple):
+    """What lines say about products, customers and contacts: distinct rows of each, as tables."""
+
+    products: DataFrame
+    customers: DataFrame
+    contacts: DataFrame  # with country_code, before the lookup
+
+
+def distinct_spellings(lines: DataFrame) -> Spellings:
+    """Find the rows of all three lookups in one pass over the lines, and write them once."""
+    kinds = {"products": PRODUCT_COLUMNS, "customers": CUSTOMER_COLUMNS, "contacts": ("customer_id", "email", "phone", "country_code")}
+    every = list(dict.fromkeys(c for columns in kinds.values() for c in columns))
+
+    def row(kind: str, columns: tuple[str, ...]):
+        values = [F.when(F.lit(c in columns), F.col(c)).alias(c) for c in every]
+        return F.when(F.col(columns[0]).isNotNull(), F.struct(F.lit(kind).alias("kind"), *values))
+
+    stacked = lines.select(F.explode(F.array_compact(F.array(*[row(k, c) for k, c in kinds.items()]))).alias("r")).select("r.*")
+    found = scratch_table(stacked.distinct(), "spellings")
+    return Spellings(**{k: found.filter(F.col("kind") == k).select(*columns) for k, columns in kinds.items()})
+
+
 def lookup_join(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join lines to the country lookup on upper-cased code; unknown codes give NULL.
 

@@ -53,6 +53,13 @@ GDP_STAGING = T.StructType([
     T.StructField("GDP_Value", T.DoubleType()),
 ])
 
+GDP_SNAPSHOT_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("snapshot_at", T.TimestampNTZType()),
+    T.StructField("rows", T.ArrayType(T.StructType(GDP_STAGING.fields[1:]))),
+])
+
 GDP_HISTORY = T.StructType([
     T.StructField("RecordID", T.LongType()),
     T.StructField("Country", T.StringType()),
@@ -78,6 +85,7 @@ INPUT_SCHEMAS = {
     "gdp_pages": GDP_PAGES,
     "gdp_staging": GDP_STAGING,
     "gdp_history": GDP_HISTORY,
+    "gdp_snapshot_files": GDP_SNAPSHOT_FILES,
 }
 
 CONTACT_HISTORY = T.StructType([

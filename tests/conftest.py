@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUTS = ("bronze_sales", "sales_files", "country_payloads", "gdp_pages", "gdp_staging", "gdp_history")
+INPUTS = ("bronze_sales", "sales_files", "country_payloads", "gdp_pages", "gdp_staging", "gdp_history", "gdp_snapshot_files")
 
 
 @pytest.fixture(scope="session")

@@ -36,6 +36,22 @@ def test_second_part_of_a_snapshot_is_merged_and_a_replay_is_not(spark):
     assert _current(store) == {("A", 1.0), ("B", 2.0)}
 
 
+def test_a_snapshot_makes_one_history_however_it_is_split(spark):
+    # Made up: two values of one series at one time, a changed series and a new one.
+    rows = [("A", "IMF", 2024, 2.0), ("A", "IMF", 2024, 3.0), ("B", "IMF", 2024, 5.0), ("C", "IMF", 2024, 7.0)]
+    found = []
+    for cuts in ([rows], [rows[:1], rows[1:]], [rows[:1], rows[1:2], rows[2:]], [rows[2:], rows[:2]]):
+        store = _store(spark)
+        store.apply(_snapshot(spark, ("A", "IMF", 2024, 1.0), ("B", "IMF", 2024, 5.0)), OLD, batch_id=0)
+        for batch, part in enumerate(cuts, 1):
+            assert store.apply(_snapshot(spark, *part), NEW, batch_id=batch)
+        found.append(sorted((r.Country, r.GDP_Value, r.ValidFrom, r.ValidTo is None, r.IsCurrent) for r in store.current().collect()))
+    assert found[0] == [
+        ("A", 1.0, OLD, False, False), ("A", 2.0, NEW, True, True), ("A", 3.0, NEW, True, True), ("B", 5.0, OLD, True, True), ("C", 7.0, NEW, True, True)
+    ]
+    assert all(history == found[0] for history in found)
+
+
 def test_old_snapshot_is_merged_only_out_of_order(spark):
     store = _store(spark)
     store.apply(_snapshot(spark, ("A", "IMF", 2024, 1.0)), NEW)

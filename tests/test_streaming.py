@@ -72,7 +72,8 @@ def test_gdp_stream_restart_and_rejects_old_snapshot(spark, small_dir):
         .coalesce(1).write.parquet(os.path.join(landing, "part3"))
     run()
     assert len(store.history.versions()) == n_versions + 1
-    assert any(r["as_of"] == times[0] for r in store.rejected)
+    run()
+    assert [(r.as_of, r.last_applied) for r in store.rejections().collect()] == [(times[0], times[-1])]
     h = store.current()
     assert h.filter("IsCurrent").groupBy("Country", "Source", "Data_Year").count().filter("count > 1").count() \
         <= spark.read.parquet(os.path.join(small_dir, "gdp_history.parquet")).filter("IsCurrent") \
