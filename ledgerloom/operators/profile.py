@@ -46,7 +46,11 @@ def profile_empty_strings(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every repeat of a full row after its first: n copies give n-1 rows."""
-    return df.exceptAll(df.distinct())
+    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg((F.count("*") - 1).alias("__more")).filter("__more > 0")
+    # Two steps, so that a row with millions of copies never needs a list of that length.
+    blocks = copies.withColumn("__block", F.explode(F.expr("sequence(0L, (__more - 1) div 10000)")))
+    each = F.explode(F.expr("sequence(1L, least(10000L, __more - 10000 * __block))"))
+    return blocks.withColumn("__copy", each).drop("__more", "__block", "__copy")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

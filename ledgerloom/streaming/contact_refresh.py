@@ -3,8 +3,8 @@
 Each landed file is one load applied at its landing time (ties by file name).
 A micro-batch may hold many files; they fold in one pass (see
 ``plans.contacts.fold_loads``) and produce one committed history version whose
-marker records the last applied landing time, the maximum key and the batch
-id.  A replayed batch is skipped.  The staged contacts of every load are kept:
+marker records the last applied landing time, the maximum key and the last batch.
+A replayed batch is skipped, and versions closed before stay in their files.  The staged contacts of every load are kept:
 when a file turns up after a later one was applied, the customers in it are
 folded again from all their loads, so the history is the same in any order.
 """
@@ -43,7 +43,8 @@ class ContactHistoryStore:
         """
         latest = self.history.latest()
         info = latest[1] if latest else {}
-        if batch_id is not None and any(v.get("batch_id") == batch_id for _, v in self.history.versions()):
+        last_batch = info.get("last_batch", -1)
+        if batch_id is not None and batch_id <= last_batch:
             return False
         last = _parse_time(info.get("as_of"))
         run = new_run_id("load")
@@ -52,22 +53,23 @@ class ContactHistoryStore:
         loads = self.loads.read_table(run, "contacts")
         newest = loads.agg(F.max("as_of")).first()[0]
         applied = max([t for t in (last, newest) if t is not None], default=None)
-        history = self.current() if latest else None
+        history = self.history.read_current() if latest else None
+        write = self.history.extend if latest else self.history.write
         late = loads.filter(F.col("as_of") <= F.lit(last).cast("timestamp_ntz")).select("customer_id").distinct()
         if history is not None and not late.isEmpty():
             # A load that was written twice, by a batch that failed before its commit, changes nothing.
             paths = [f"{self.loads.run_path(r)}/contacts" for r in self.loads.committed_runs()]
             every = self.spark.read.schema(loads.schema).parquet(*paths)
-            history = history.join(late, "customer_id", "left_anti")
+            history, write = self.current().join(late, "customer_id", "left_anti"), self.history.write
             loads = loads.join(late, "customer_id", "left_anti").unionByName(every.join(late, "customer_id", "left_semi"))
         start = int(info.get("max_key") or 0)
         folded = contacts.fold_loads(history, loads, start)
 
         def bookkeeping(written: DataFrame) -> dict:
             k = written.agg(F.max("customer_history_key")).first()[0]
-            return {"max_key": int(k or start), "as_of": str(applied) if applied else None}
+            return {"max_key": max(int(k or 0), start), "as_of": str(applied) if applied else None}
 
-        self.history.write(folded, {"batch_id": batch_id}, "load", finish=bookkeeping)
+        write(folded, {"last_batch": last_batch if batch_id is None else batch_id}, "load", finish=bookkeeping)
         return True
 
 

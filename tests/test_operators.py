@@ -34,6 +34,8 @@ def test_profiles_and_checks(spark):
     rows = [("a", "x"), ("a", "x"), (None, " "), ("bbbb", None)]
     df = spark.createDataFrame(rows, "c1 string, c2 string")
     assert sorted(map(tuple, profile.duplicate_rows(df).collect())) == [("a", "x")]
+    many = spark.range(25_001).selectExpr("'x' AS a", "CAST(NULL AS INT) AS `b.c`").union(spark.createDataFrame([("y", 1)], "a string, b int"))
+    assert profile.duplicate_rows(many).groupBy("a", "`b.c`").count().collect() == [("x", None, 25_000)]
     nulls = {r.column_name: (r.n_null, r.pct_null) for r in profile.profile_nulls(df).collect()}
     assert nulls == {"c1": (1, 25.0), "c2": (1, 25.0)}
     empty = {r.column_name: r.n_empty for r in profile.profile_empty_strings(df).collect()}

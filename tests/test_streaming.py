@@ -109,3 +109,20 @@ def test_contact_loads_give_one_history_in_any_order(spark):
     assert found[0] == found[1] == found[2]
     versions = sorted((r[5], r[1], r[6]) for r in found[0] if r[0] == 2)
     assert versions == [(dt.datetime(2025, 2, 1), "k", dt.datetime(2025, 3, 1)), (dt.datetime(2025, 3, 1), "l", None)]
+
+
+def test_closed_contacts_stay_in_their_files(spark, monkeypatch):
+    # Made-up contacts: customer 1 changes with every load, customer 2 never.
+    schema = "customer_id int, email string, phone string, country_name string, region string, as_of timestamp_ntz, load_seq string"
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    monkeypatch.setattr("ledgerloom.sources.history_store._MOST_REFERENCES", 3)
+    store = ContactHistoryStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    written = []
+    for n in range(7):
+        rows = [(1, f"mail{n}", None, "X", "R", day(n), f"f{n}"), (2, "same", None, "Y", "R", day(n), f"f{n}")]
+        assert store.apply_loads(spark.createDataFrame(rows, schema), n) and not store.apply_loads(spark.createDataFrame(rows, schema), n)
+        found = sorted((r.customer_id, r.email, r.valid_from, r.valid_to, r.is_current) for r in store.current().collect())
+        assert found == [*((1, f"mail{k}", day(k), day(k + 1) if k < n else None, k == n) for k in range(n + 1)), (2, "same", day(0), None, True)]
+        written.append(spark.read.parquet(f"{store.history.runs.run_path(store.history.runs.latest())}/table").count())
+    # Two current rows and the one closed just now; after three references everything is written together once.
+    assert written == [2, 3, 3, 3, 3, 7, 3]
