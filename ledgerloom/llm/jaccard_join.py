@@ -142,27 +142,22 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
     ids = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
+        found, ends = [], [np.zeros(1, np.int64)]
         for texts in slices(batch.column("text")):
             grams, start = ngram_sets(texts, n)
-            found += [grams[a:b].tobytes() for a, b in zip(start[:-1], start[1:], strict=True)]
-        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "grams"])
-
-    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keep = []
-        for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            shared = int(np.count_nonzero(y[at] == x))
-            keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found.append(grams)
+            ends.append(ends[-1][-1] + start[1:])
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+        return pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "grams"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(ids), "id")
-    found = texts.mapInArrow(by_batches(sets), "id bigint, grams binary")
+    found = texts.mapInArrow(by_batches(sets), "id bigint, grams array<bigint>")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(
         found.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"
     )
-    return both.select("a", "b", "x", "y").mapInArrow(by_batches(similar), "a bigint, b bigint")
+    # Sets are compared in the JVM, row by row, so that no batch of pairs with both of their sets is ever held.
+    counted = both.select("a", "b", F.size("x").alias("n_x"), F.size("y").alias("n_y"), F.size(F.array_intersect("x", "y")).alias("shared"))
+    return counted.filter(100 * F.col("shared") >= percent * (F.col("n_x") + F.col("n_y") - F.col("shared"))).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
