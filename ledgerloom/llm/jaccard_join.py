@@ -139,8 +139,6 @@ def _may_match(x: str, y: str, percent: int) -> Column:
 
 def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
-    ids = scratch_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired")
-
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found, ends = [], [np.zeros(1, np.int64)]
         for texts in slices(batch.column("text")):
@@ -150,11 +148,13 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
         return pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "grams"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(ids), "id")
-    found = texts.mapInArrow(by_batches(sets), "id bigint, grams array<bigint>")
-    both = pairs.join(found.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(
-        found.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"
-    )
+    def sets_of(side: str, name: str) -> DataFrame:
+        """The sets of the documents on one side of the pairs; only these travel there."""
+        ids = scratch_table(pairs.select(F.col(side).alias("id")).distinct(), "paired")
+        texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(ids), "id")
+        return texts.mapInArrow(by_batches(sets), "id bigint, grams array<bigint>").toDF(side, name)
+
+    both = pairs.join(sets_of("a", "x"), "a").join(sets_of("b", "y"), "b")
     # Sets are compared in the JVM, row by row, so that no batch of pairs with both of their sets is ever held.
     counted = both.select("a", "b", F.size("x").alias("n_x"), F.size("y").alias("n_y"), F.size(F.array_intersect("x", "y")).alias("shared"))
     return counted.filter(100 * F.col("shared") >= percent * (F.col("n_x") + F.col("n_y") - F.col("shared"))).select("a", "b")
