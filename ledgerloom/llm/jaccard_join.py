@@ -2,9 +2,10 @@
 
 Two sets with Jaccard similarity t share at least one n-gram among the first
 few of each, when both are sorted in one common order (prefix filtering).  The
-order is rare-first: n-grams are ranked by how often the whole corpus has them,
-so the prefix of an ordinary document holds n-grams that occur nowhere else,
-and only documents with a near copy meet another one at all.
+order is rare-first, by exact counts at any size of the corpus: n-grams that
+occur nowhere else come first and need not be kept, as they meet nothing.  If
+they fill the prefix of a document, it has no near copy and drops out.  Among
+the documents left, n-grams are ranked by how many of these have them.
 
 Pairs that meet must also pass bounds on the sizes of the sets (length filter),
 on how much can still be shared after the positions where they meet (positional
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
@@ -34,8 +35,6 @@ from ledgerloom.llm.words import TextSlice, by_batches, mix, slices, window_hash
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import scratch_table
 
-#: Counters of n-gram frequencies.  Their number is fixed: 4 bytes each while counting, 1 byte when sent to the tasks.
-_COUNTERS = 1 << 20
 _PARITY_WORDS = 16
 
 
@@ -63,33 +62,51 @@ def ngram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def _frequency_levels(docs: DataFrame, n: int) -> np.ndarray:
-    """For each counter, the power of two below the number of documents with an n-gram of that counter."""
+def _postings(docs: DataFrame, n: int) -> DataFrame:
+    """One row per document and n-gram: doc_id, gram."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS, np.uint32)
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for texts in slices(batch.column("text")):
-                counter, times = np.unique(ngram_sets(texts, n)[0] % np.uint64(_COUNTERS), return_counts=True)
-                counts[counter.astype(np.int64)] += times.astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()]})
+                grams, start = ngram_sets(texts, n)
+                owner = np.repeat(ids[texts.first : texts.first + len(texts)], np.diff(start))
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(grams.view(np.int64))], ["doc_id", "gram"])
 
-    # One row per task; adding them up in a tree keeps two tables in memory at a time.
-    tables = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda r: np.frombuffer(r.counts, np.uint32))
-    zero = np.zeros(_COUNTERS, np.uint32)
-    total = tables.treeAggregate(zero, np.add, np.add, depth=3)
-    return np.log2(np.maximum(total, 1)).astype(np.uint8)
+    return docs.mapInArrow(make, "doc_id bigint, gram bigint")
 
 
-def _signatures(docs: DataFrame, levels, n: int, threshold: float) -> DataFrame:
-    """Per document: size of its set, a 128-bit hash of it, parities of its hashes, and its prefix in rare-first order."""
+def _prefixes(docs: DataFrame, about: DataFrame, n: int, percent: int) -> DataFrame:
+    """The n-grams in the prefix of each document that others have too: doc_id, gram and pos, its place in rare-first order.
+
+    ``about`` lists the documents to compare.  Where several texts share a
+    doc_id, ``pos`` is at most the place in any of them, and the longest prefix counts.
+    """
+    length = F.expr(f"max(n - ({percent} * n + 99) div 100 + 1)")
+    sizes = about.groupBy("doc_id").agg(F.min("n").alias("n"), length.alias("length"))
+    sizes = broadcast_if_small(scratch_table(sizes, "sizes"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(sizes.select("doc_id"), "doc_id")
+    shared = scratch_table(with_repeated_key(_postings(texts, n), "gram", ["doc_id"]), "shared")
+
+    # A document whose prefix is filled by n-grams of its own is similar to none.
+    able = shared.groupBy("doc_id").agg(F.count("*").alias("found")).join(sizes, "doc_id").filter("n - found < length")
+    able = broadcast_if_small(scratch_table(able.drop("found"), "able"))
+    left = scratch_table(shared.join(able.select("doc_id"), "doc_id"), "left")
+    counted = left.join(left.groupBy("gram").agg(F.count("*").alias("frequency")), "gram")
+    document = Window.partitionBy("doc_id")
+    ranked = counted.withColumn("rank", F.dense_rank().over(document.orderBy("frequency", "gram")))
+    placed = ranked.withColumn("ranks", F.max("rank").over(document)).join(able, "doc_id")
+    return placed.withColumn("pos", F.expr("n - ranks + rank - 1")).filter("pos < length").select("doc_id", "gram", "pos")
+
+
+def _signatures(docs: DataFrame, n: int) -> DataFrame:
+    """Per document: size of its set, a 128-bit hash of it and parities of its hashes."""
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        size, keys, parities, prefix, ends = [], [], [], [], [np.zeros(1, np.int64)]
+        size, keys, parities = [], [], []
         for texts in slices(batch.column("text")):
             grams, start = ngram_sets(texts, n)
             count = np.diff(start)
-            owner = np.repeat(np.arange(len(texts)), count)
             some = np.flatnonzero(count)
             sums = np.zeros((2 + _PARITY_WORDS, len(texts)), np.uint64)
             if len(some):
@@ -99,21 +116,14 @@ def _signatures(docs: DataFrame, levels, n: int, threshold: float) -> DataFrame:
                 word, bit = (grams >> np.uint64(6)) % np.uint64(_PARITY_WORDS), np.uint64(1) << (grams & np.uint64(63))
                 for k in range(_PARITY_WORDS):
                     sums[2 + k, some] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), at)
-            rank = levels.value[(grams % np.uint64(_COUNTERS)).astype(np.int64)]
-            ordered = grams[np.lexsort((grams, rank, owner))]
-            length = np.where(count > 0, count - np.ceil(threshold * count - 1e-9).astype(np.int64) + 1, 0)
-            place = np.arange(len(grams)) - np.repeat(start[:-1], count)
-            prefix.append(ordered[place < np.repeat(length, count)])
-            ends.append(ends[-1][-1] + np.cumsum(length))
             size.append(count)
             keys.append(sums[:2])
             parities.append(sums[2:])
         key, parity = np.concatenate(keys, 1).view(np.int64), np.concatenate(parities, 1).view(np.int64)
-        grams = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(prefix).view(np.int64)))
-        columns = [batch.column("doc_id"), pa.array(np.concatenate(size), pa.int64()), pa.array(key[0]), pa.array(key[1]), *map(pa.array, parity), grams]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key1", "key2", *_parity_names(), "prefix"])
+        columns = [batch.column("doc_id"), pa.array(np.concatenate(size), pa.int64()), pa.array(key[0]), pa.array(key[1]), *map(pa.array, parity)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key1", "key2", *_parity_names()])
 
-    schema = f"doc_id bigint, n bigint, key1 bigint, key2 bigint, {', '.join(f'{p} bigint' for p in _parity_names())}, prefix array<bigint>"
+    schema = f"doc_id bigint, n bigint, key1 bigint, key2 bigint, {', '.join(f'{p} bigint' for p in _parity_names())}"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(by_batches(make), schema)
 
 
@@ -171,19 +181,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     doc_id get the group of documents with the same set, if any.  Other columns
     of ``docs`` are ignored.
     """
-    spark = docs.sparkSession
-    levels = spark.sparkContext.broadcast(_frequency_levels(docs, n))
-    signed = scratch_table(_signatures(docs, levels, n, percent / 100), "signatures")
+    signed = scratch_table(_signatures(docs, n), "signatures")
 
     # Documents with the same set are one class from here on, named by its smallest doc_id.
     same = signed.filter("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("class"))
     classes = scratch_table(same, "classes")
-    postings = signed.filter("doc_id is not null").select("doc_id", F.posexplode("prefix").alias("pos", "gram"))
-    repeated = scratch_table(with_repeated_key(postings, "gram", ["pos", "doc_id"]), "repeated")
     first = signed.select("doc_id", "n", *_parity_names(), "key1", "key2").join(classes, ["key1", "key2", "n"]).filter("doc_id = class")
     about = scratch_table(first.drop("class", "key1", "key2").distinct(), "about")
-    # Most repeated n-grams are those of exact copies, which only one document of the class still has.
-    met = scratch_table(with_repeated_key(repeated.join(about.select("doc_id"), "doc_id"), "gram", ["pos", "doc_id"]), "met")
+    met = scratch_table(_prefixes(docs, about, n, percent), "met")
 
     # First to the document with the fewest n-grams of its own among those that share an n-gram.
     centre = met.groupBy("gram").agg(F.min(F.struct("pos", "doc_id")).alias("c"), F.max("doc_id").alias("most"), F.min("doc_id").alias("least"))
