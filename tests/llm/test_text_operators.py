@@ -118,6 +118,13 @@ def test_similar_groups_match_all_pairs(docs, texts):
     assert len(set(group.values())) < len(texts) - 8
 
 
+def test_similar_groups_of_rows_with_shared_and_missing_ids(spark):
+    one, two = (" ".join(f"{name}{k}" for k in range(size)) for name, size in (("a", 60), ("b", 200)))
+    rows = [(4, one), (4, two), (4, two), (5, f"{one} more"), (6, f"{two} more"), (7, "nothing like the others at all"), (None, one)]
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, groups), key=str) == [(4, 4), (4, 4), (4, 4), (5, 4), (6, 4), (7, 7), (None, 4)]
+
+
 def test_repeated_passages_match_a_scan_of_all_places(docs, texts):
     found, seen = _by_id(cut_repeated_passages(docs)), set()
     for i, t in texts.items():
