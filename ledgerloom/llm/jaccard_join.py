@@ -54,7 +54,9 @@ def ngram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
             there = words.count[short] > k
             whole[there] = mix(whole[there] + np.uint64(k + 1)) + words.hash[begin[there] + k]
         grams, text = np.concatenate([grams, mix(whole)]), np.concatenate([text, short])
-    order = np.lexsort((grams, text))
+    order = np.argsort(grams)
+    # The smallest type that holds the numbers of the texts sorts several times faster.
+    order = order[np.argsort(text[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     grams, text = grams[order], text[order]
     first = np.ones(len(grams), bool)
     first[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
