@@ -35,7 +35,7 @@ from ledgerloom.llm.words import TextSlice, by_batches, mix, slices, window_hash
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import scratch_table
 
-_PARITY_WORDS = 16
+_PARITY_WORDS = 16  # one for each value of the first four bits of a hash
 
 
 def ngram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,17 +110,19 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
             grams, start = ngram_sets(texts, n)
             count = np.diff(start)
             some = np.flatnonzero(count)
-            sums = np.zeros((2 + _PARITY_WORDS, len(texts)), np.uint64)
+            sums = np.zeros((2, len(texts)), np.uint64)
+            parity = np.zeros(len(texts) * _PARITY_WORDS, np.uint64)
             if len(some):
                 at = start[:-1][some]
                 sums[0, some] = np.add.reduceat(mix(grams), at)
                 sums[1, some] = np.add.reduceat(mix(~grams), at)
-                word, bit = (grams >> np.uint64(6)) % np.uint64(_PARITY_WORDS), np.uint64(1) << (grams & np.uint64(63))
-                for k in range(_PARITY_WORDS):
-                    sums[2 + k, some] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), at)
+                # n-grams are sorted, so those of one word of parities, named by their first bits, stand together.
+                word = np.repeat(np.arange(len(texts)), count) * _PARITY_WORDS + (grams >> np.uint64(60)).astype(np.int64)
+                first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                parity[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (grams & np.uint64(63)), first)
             size.append(count)
-            keys.append(sums[:2])
-            parities.append(sums[2:])
+            keys.append(sums)
+            parities.append(parity.reshape(-1, _PARITY_WORDS).T)
         key, parity = np.concatenate(keys, 1).view(np.int64), np.concatenate(parities, 1).view(np.int64)
         columns = [batch.column("doc_id"), pa.array(np.concatenate(size), pa.int64()), pa.array(key[0]), pa.array(key[1]), *map(pa.array, parity)]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key1", "key2", *_parity_names()])
