@@ -4,7 +4,8 @@ Two sets with Jaccard similarity t share at least one n-gram among the first
 few of each, when both are sorted in one common order (prefix filtering).  The
 order is rare-first, by exact counts at any size of the corpus: n-grams that
 occur nowhere else come first and need not be kept, as they meet nothing.  If
-they fill the prefix of a document, it has no near copy and drops out.  Among
+they fill the prefix of a document, it has no near copy and drops out.  For most
+documents a share of their n-grams, chosen by hash, is enough to see that.  Among
 the documents left, n-grams are ranked by how many of these have them.
 
 Pairs that meet must also pass bounds on the sizes of the sets (length filter),
@@ -36,6 +37,7 @@ from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.storage import scratch_table
 
 _PARITY_WORDS = 16  # one for each value of the first four bits of a hash
+_FIRST_LOOK = 3  # eighths of all n-grams that are compared first
 
 
 def ngram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +66,12 @@ def ngram_sets(texts: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def _postings(docs: DataFrame, n: int) -> DataFrame:
-    """One row per document and n-gram: doc_id, gram."""
+def _looked_at_first(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(8)) % np.uint64(8) < _FIRST_LOOK
+
+
+def _postings(docs: DataFrame, n: int, first_look: bool = False) -> DataFrame:
+    """One row per document and n-gram, or n-gram of the first look: doc_id, gram."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,6 +79,9 @@ def _postings(docs: DataFrame, n: int) -> DataFrame:
             for texts in slices(batch.column("text")):
                 grams, start = ngram_sets(texts, n)
                 owner = np.repeat(ids[texts.first : texts.first + len(texts)], np.diff(start))
+                if first_look:
+                    some = _looked_at_first(grams)
+                    grams, owner = grams[some], owner[some]
                 yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(grams.view(np.int64))], ["doc_id", "gram"])
 
     return docs.mapInArrow(make, "doc_id bigint, gram bigint")
@@ -85,12 +94,16 @@ def _prefixes(docs: DataFrame, about: DataFrame, n: int, percent: int) -> DataFr
     doc_id, ``pos`` is at most the place in any of them, and the longest prefix counts.
     """
     length = F.expr(f"max(n - ({percent} * n + 99) div 100 + 1)")
-    sizes = about.groupBy("doc_id").agg(F.min("n").alias("n"), length.alias("length"))
+    sizes = about.groupBy("doc_id").agg(F.min("n").alias("n"), F.min("n_first").alias("n_first"), length.alias("length"))
     sizes = broadcast_if_small(scratch_table(sizes, "sizes"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(sizes.select("doc_id"), "doc_id")
-    shared = scratch_table(with_repeated_key(_postings(texts, n), "gram", ["doc_id"]), "shared")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
 
     # A document whose prefix is filled by n-grams of its own is similar to none.
+    looked = with_repeated_key(_postings(texts.join(sizes.select("doc_id"), "doc_id"), n, first_look=True), "gram", ["doc_id"])
+    looked = scratch_table(looked.groupBy("doc_id").agg(F.count("*").alias("found")), "looked")
+    sizes = sizes.join(looked, "doc_id", "left").filter("n_first - coalesce(found, 0) < length").select("doc_id", "n", "length")
+    sizes = broadcast_if_small(scratch_table(sizes, "open"))
+    shared = scratch_table(with_repeated_key(_postings(texts.join(sizes.select("doc_id"), "doc_id"), n), "gram", ["doc_id"]), "shared")
     able = shared.groupBy("doc_id").agg(F.count("*").alias("found")).join(sizes, "doc_id").filter("n - found < length")
     able = broadcast_if_small(scratch_table(able.drop("found"), "able"))
     left = scratch_table(shared.join(able.select("doc_id"), "doc_id"), "left")
@@ -102,10 +115,10 @@ def _prefixes(docs: DataFrame, about: DataFrame, n: int, percent: int) -> DataFr
 
 
 def _signatures(docs: DataFrame, n: int) -> DataFrame:
-    """Per document: size of its set, a 128-bit hash of it and parities of its hashes."""
+    """Per document: size of its set and of what is looked at first, a 128-bit hash of the set and parities of its hashes."""
 
     def make(batch: pa.RecordBatch) -> pa.RecordBatch:
-        size, keys, parities = [], [], []
+        size, first_size, keys, parities = [], [], [], []
         for texts in slices(batch.column("text")):
             grams, start = ngram_sets(texts, n)
             count = np.diff(start)
@@ -121,13 +134,15 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
                 first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
                 parity[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (grams & np.uint64(63)), first)
             size.append(count)
+            first_size.append(np.diff(np.append(0, np.cumsum(_looked_at_first(grams)))[start]))
             keys.append(sums)
             parities.append(parity.reshape(-1, _PARITY_WORDS).T)
         key, parity = np.concatenate(keys, 1).view(np.int64), np.concatenate(parities, 1).view(np.int64)
-        columns = [batch.column("doc_id"), pa.array(np.concatenate(size), pa.int64()), pa.array(key[0]), pa.array(key[1]), *map(pa.array, parity)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key1", "key2", *_parity_names()])
+        sizes = [pa.array(np.concatenate(x), pa.int64()) for x in (size, first_size)]
+        columns = [batch.column("doc_id"), *sizes, pa.array(key[0]), pa.array(key[1]), *map(pa.array, parity)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "n_first", "key1", "key2", *_parity_names()])
 
-    schema = f"doc_id bigint, n bigint, key1 bigint, key2 bigint, {', '.join(f'{p} bigint' for p in _parity_names())}"
+    schema = f"doc_id bigint, n bigint, n_first bigint, key1 bigint, key2 bigint, {', '.join(f'{p} bigint' for p in _parity_names())}"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(by_batches(make), schema)
 
 
@@ -190,7 +205,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     # Documents with the same set are one class from here on, named by its smallest doc_id.
     same = signed.filter("n > 0").groupBy("key1", "key2", "n").agg(F.min("doc_id").alias("class"))
     classes = scratch_table(same, "classes")
-    first = signed.select("doc_id", "n", *_parity_names(), "key1", "key2").join(classes, ["key1", "key2", "n"]).filter("doc_id = class")
+    first = signed.select("doc_id", "n", "n_first", *_parity_names(), "key1", "key2").join(classes, ["key1", "key2", "n"]).filter("doc_id = class")
     about = scratch_table(first.drop("class", "key1", "key2").distinct(), "about")
     met = scratch_table(_prefixes(docs, about, n, percent), "met")
 
