@@ -4,8 +4,9 @@ Lines travel as 128-bit hashes, never as text.  They are range-partitioned by
 hash and sorted by document and position, and one pass over each run of equal
 hashes picks out the first documents that hold the line.  A run is cut into
 pieces by a hash of the document, so a line that a third of all documents hold
-is spread over many tasks; each piece passes on a few rows only.  What comes
-back for a document is a bitmap of the lines that it keeps.
+is spread over many tasks; each piece passes on a few rows only, and learns from
+them whether its line goes.  What comes back for a document is a bitmap of the
+lines that it keeps.
 """
 
 from __future__ import annotations
@@ -50,17 +51,20 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
         keys.select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "text_hash", "pos"), "lines"
     )
     pieces = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    runs = found.select("h1", "h2", "doc_id", "pos", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).alias("piece"))
+    found = found.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)))
     run = Window.partitionBy("h1", "h2", "piece").orderBy(F.desc("doc_id"), "pos")
     new_document = F.row_number().over(run).eqNullSafe(1) | ~F.lag("doc_id").over(run).eqNullSafe(F.col("doc_id"))
     first = (
-        runs.repartitionByRange("h1", "h2", "piece")
+        found.select("h1", "h2", "doc_id", "pos", "piece")
+        .repartitionByRange("h1", "h2", "piece")
         .withColumn("new", new_document.cast("int"))
         .withColumn("seen", F.sum("new").over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .filter((F.col("new") == 1) & (F.col("seen") <= min_docs))
     )
-    shared = first.groupBy("h1", "h2").agg(F.max("doc_id").alias("last_doc"), F.count("*").alias("n")).filter(F.col("n") >= min_docs)
-    dropped = found.join(shared.drop("n"), ["h1", "h2"]).filter(F.col("doc_id") < F.col("last_doc"))
+    line = Window.partitionBy("h1", "h2")
+    shared = first.withColumns({"last_doc": F.max("doc_id").over(line), "n": F.count("*").over(line)}).filter(F.col("n") >= min_docs)
+    shared = shared.select("h1", "h2", "piece", "last_doc").distinct()
+    dropped = found.join(shared, ["h1", "h2", "piece"]).filter(F.col("doc_id") < F.col("last_doc"))
     bits = F.bit_or(F.expr("shiftleft(1L, pos % 64)"))
     words = dropped.groupBy("doc_id", "text_hash", F.expr("pos div 64").cast("int").alias("word")).agg(F.bitwise_not(bits).alias("keep"))
     return words.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "keep"))).alias("words"))
