@@ -143,7 +143,7 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "n_first", "key1", "key2", *_parity_names()])
 
     schema = f"doc_id bigint, n bigint, n_first bigint, key1 bigint, key2 bigint, {', '.join(f'{p} bigint' for p in _parity_names())}"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(by_batches(make), schema)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(by_batches(make, rows=1000), schema)
 
 
 def _parity_names() -> list[str]:
@@ -181,7 +181,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFr
         """The sets of the documents on one side of the pairs; only these travel there."""
         ids = scratch_table(pairs.select(F.col(side).alias("id")).distinct(), "paired")
         texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").join(broadcast_if_small(ids), "id")
-        return texts.mapInArrow(by_batches(sets), "id bigint, grams array<bigint>").toDF(side, name)
+        return texts.mapInArrow(by_batches(sets, rows=1000), "id bigint, grams array<bigint>").toDF(side, name)
 
     both = pairs.join(sets_of("a", "x"), "a").join(sets_of("b", "y"), "b")
     # Sets are compared in the JVM, row by row, so that no batch of pairs with both of their sets is ever held.

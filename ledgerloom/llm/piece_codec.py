@@ -145,5 +145,5 @@ def encode_documents(docs: DataFrame, model_path: str, decode: bool = False) ->
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
     schema = "doc_id bigint, ids binary" + ", decoded string" * decode
-    encoded = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(by_batches(make), schema)
+    encoded = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(by_batches(make, rows=500), schema)
     return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))

@@ -138,12 +138,16 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), at
 
 
-def by_batches(make):
-    """Turn a function from one record batch to one into a function for ``mapInArrow``."""
+def by_batches(make, rows: int | None = None):
+    """Turn a function from one record batch to one into a function for ``mapInArrow``.
+
+    With ``rows``, batches are cut to so many rows, so that a task holds the results of few.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield make(batch)
+            for first in range(0, batch.num_rows, rows or max(1, batch.num_rows)):
+                yield make(batch.slice(first, rows))
+            pa.default_memory_pool().release_unused()  # else each Python worker keeps the most it ever held
 
     return run
