@@ -36,3 +36,13 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def deal_by_rows(df: DataFrame, *keys: str, rows_per_task: int = 100_000) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into tasks of about ``rows_per_task`` rows, however many rows there are.
+
+    Used before aggregations that hardly shrink their input: what a task holds
+    is then bounded.  Adaptive execution sizes tasks by compressed bytes and
+    would give each of them many times as many rows.
+    """
+    return df.repartition(max(target_partitions(df), -(-df.count() // rows_per_task)), *keys)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.segments import days_to_deliver, delivery_status
 from ledgerloom.operators.joins import FACT_LOOKUP_ROWS, broadcast_if_small
+from ledgerloom.operators.partitioning import deal_by_rows
 from ledgerloom.plans.gold import DEFAULT_REPORT_DATE, gold_customers, gold_products
 from ledgerloom.plans.star import contact_tuples, distinct_spellings
 from ledgerloom.sources.storage import scratch_table
@@ -97,6 +98,8 @@ def weighted(sales: Sales, line_keys: list[str], cust_attrs: list[str], prod_att
     if sales.product_key == "product_key":
         return _weighted_fact_rows(sales, facts, line_keys, cust_attrs, prod_attrs, totals, contacts)
     keys = (sales.customer_key, sales.product_key, *line_keys)
+    if "order_id" in line_keys:  # nearly as many groups as lines
+        facts = deal_by_rows(facts, *keys)
     cube = facts.groupBy(*keys).agg(*totals)
     cw = broadcast_if_small(customer_weights(sales, cust_attrs, contacts))
     pw = broadcast_if_small(sales.products.groupBy(sales.product_key, *prod_attrs).agg(F.count("*").alias("w_p")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import checks
 from ledgerloom.operators.keys import assign_surrogate_keys, key_runs, keys_of_runs
+from ledgerloom.operators.partitioning import deal_by_rows
 from ledgerloom.plans import gold, reports, star, warehouse
 from ledgerloom.schemas import SALES_COLUMNS
 from ledgerloom.sources.storage import RunStore
@@ -77,3 +78,8 @@ def test_absent_keys_are_found_without_shuffling_the_fact(spark):
     found = checks.foreign_key_violations(fact, "fk", dimension, "k", "row")
     assert "Exchange hash" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [("fk", 4, 7), ("fk", 5, 7)]
+
+
+def test_tasks_are_sized_by_rows(spark):
+    dealt = deal_by_rows(spark.range(50_000), "id", rows_per_task=500)
+    assert dealt.rdd.getNumPartitions() >= 100 and dealt.count() == 50_000
