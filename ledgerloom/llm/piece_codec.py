@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import by_batches
 
 _SPACE = "▁"  # stands for a blank in pieces
-_CACHED = 250_000
+_CACHED = 80_000
+_PAIRS = 1 << 18
 
 
 class PieceCodec(dict):
@@ -32,6 +33,7 @@ class PieceCodec(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         plain = [i for i in range(len(sp)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         self.ids = {sp.id_to_piece(i): i for i in plain}
@@ -48,12 +50,15 @@ class PieceCodec(dict):
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self.ids):
             raise ValueError("the model's pieces must not reach from one word into the next")
         self.after_blanks = re.compile(f"{_SPACE}({_SPACE}*[^{_SPACE}]*)").findall
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.numbers = {piece: k for k, piece in enumerate(["", *self.ids])}
+        self.pairs: dict[int, bool] = {}  # by one number for both pieces, which takes less memory than two strings
+        self.unknown_fits = lru_cache(1 << 12)(self._fits)
         self.shorter = lru_cache(1 << 16)(self._shorter)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` between those for begin and end, as little-endian unsigned 32-bit integers."""
-        if len(self) > _CACHED:
+        if len(self) > _CACHED:  # words that come again are taken over from ``older``, so the usual ones stay known
+            self.older = dict(self)
             self.clear()
         text = self.library.normalize(text)
         head, blank, rest = text.partition(_SPACE)
@@ -65,7 +70,7 @@ class PieceCodec(dict):
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
     def __missing__(self, word: str) -> bytes:
-        found = self.pack(_SPACE + word)
+        found = self.older.get(word) or self.pack(_SPACE + word)
         if len(word) <= 64:
             self[word] = found
         return found
@@ -102,6 +107,19 @@ class PieceCodec(dict):
         """The next shorter piece that begins ``piece``; its first character if there is none, then nothing."""
         return next((piece[:k] for k in range(len(piece) - 1, 0, -1) if k == 1 or piece[:k] in self.ids), "")
 
+    def fits(self, left: str, right: str) -> bool:
+        """``_fits``, kept for pairs that were asked for before."""
+        numbers = self.numbers
+        if left not in numbers or right not in numbers:
+            return self.unknown_fits(left, right)
+        pair = numbers[left] * len(numbers) + numbers[right]
+        found = self.pairs.get(pair)
+        if found is None:
+            if len(self.pairs) >= _PAIRS:
+                self.pairs.clear()
+            found = self.pairs[pair] = self._fits(left, right)
+        return found
+
     def _fits(self, left: str, right: str) -> bool:
         """Whether merging the characters of both gives these two pieces again."""
         parts = list(left + right)

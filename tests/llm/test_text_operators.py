@@ -12,6 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import piece_codec
 from ledgerloom.llm.exact_dedup import distinct_documents, exact_copies
 from ledgerloom.llm.jaccard_join import similar_groups
 from ledgerloom.llm.line_dedup import drop_shared_lines
@@ -178,6 +179,20 @@ def test_ids_are_those_of_the_library(docs, texts):
         assert found[i].decoded == library.decode(ids) == (t or "")
 
 
+def test_the_encoder_remembers_little(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    monkeypatch.setattr(piece_codec, "_CACHED", 50)
+    monkeypatch.setattr(piece_codec, "_PAIRS", 40)
+    codec = piece_codec.PieceCodec(library.serialized_model_proto())
+    for k in range(200):  # made-up words, some in every text and some in one
+        text = f"usual words return, rare{k * 7919} ones{k} don't \u4e00{k} \U0001f600 {'ab' * (k % 9)}"
+        assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+        assert len(codec) <= 60 and len(codec.older) <= 60 and len(codec.pairs) <= 40
+        assert "words" in codec
+    assert all(isinstance(pair, int) for pair in codec.pairs)
+
+
 def test_quality_rules_keep_usual_documents(spark):
     # Invented texts: ordinary ones, and a few full of symbols in the same source.
     rng = random.Random(1)
