@@ -36,6 +36,18 @@ def test_only_lines_are_shuffled_for_the_fact(spark):
     assert len({(r.order_line_id, r.customer_key, r.product_key) for r in rows}) == 10_000
 
 
+def test_lists_of_keys_are_made_once_per_line(spark):
+    lines = star.typed_lines(made_up_lines(spark))
+    dated = gold.with_delivery(lines)
+    customers, products = star.dim_customers(lines), star.dim_products(lines)
+    view = gold.gold_sales_performance(star.fact_sales(dated, customers, products, keep=gold.DELIVERY_COLUMNS))
+    plan = view._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sequence(") == 2 and plan.count("Delayed") == 0  # one list for each key; delivery is known by then
+    plain = gold.gold_sales_performance(star.fact_sales(lines, customers, products))
+    assert view.columns == plain.columns and view.count() == 10_000
+    assert view.exceptAll(plain).count() == plain.exceptAll(view).count() == 0
+
+
 def test_keys_of_an_id_follow_one_another(spark):
     rows = spark.range(300).selectExpr("id % 7 as owner", "id as what").repartition(5)
     keyed = assign_surrogate_keys(rows, "k", start=10, together="owner")
