@@ -193,6 +193,20 @@ def test_the_encoder_remembers_little(monkeypatch):
     assert all(isinstance(pair, int) for pair in codec.pairs)
 
 
+def test_new_words_of_many_texts_are_searched_side_by_side(monkeypatch):
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    codec = piece_codec.PieceCodec(library.serialized_model_proto())
+    alone = []
+    monkeypatch.setattr(codec, "pieces", lambda text, pieces=codec.pieces: alone.append(text) or pieces(text))
+    rng = random.Random(9)  # made-up words, some of characters that have no piece
+    word = lambda: "".join(rng.choice("abeinrst'-éß\u4e00\U0001f600\U000f0000") for _ in range(rng.randint(0, 14)))
+    texts = [" " + " ".join(word() for _ in range(rng.randint(0, 40))) for _ in range(300)] + ["", " ", "  a", " " + "ab" * 90]
+    monkeypatch.setattr(piece_codec, "_TOGETHER", 5_000)
+    for text, ids in zip(texts, codec.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+    assert all(len(text) > 64 or text[0] != "\u2581" for text in alone)
+
+
 def test_quality_rules_keep_usual_documents(spark):
     # Invented texts: ordinary ones, and a few full of symbols in the same source.
     rng = random.Random(1)
