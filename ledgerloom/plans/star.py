@@ -166,7 +166,8 @@ def fact_sales(lines: DataFrame, customers: DataFrame, products: DataFrame, star
     )
     # A shuffle right after parsing keeps the long parsing code apart from the join's, small enough to be compiled.
     found = found.hint("merge").join(key_runs(customers, "customer_id", "customer_key"), "customer_id")
-    found = found.join(key_runs(products, "product_id", "product_key"), "product_id").drop("customer_id", "product_id")
+    # Both key lists grow with the sales, so neither is copied to every task, however small its files are.
+    found = found.hint("merge").join(key_runs(products, "product_id", "product_key"), "product_id").drop("customer_id", "product_id")
     numbered = offset_results(found.withColumn("n", F.col("customer_key_n") * F.col("product_key_n")), "n")
     # Both lists are made once per line, before either is laid out in rows.  None is empty; the outer form keeps
     # Spark from testing that first, for which it would make all lists once more before the lines are dealt out.

@@ -36,6 +36,15 @@ def test_only_lines_are_shuffled_for_the_fact(spark):
     assert len({(r.order_line_id, r.customer_key, r.product_key) for r in rows}) == 10_000
 
 
+def test_key_lists_are_not_copied_to_every_task(spark, monkeypatch):
+    raw = made_up_lines(spark).withColumns({"CustomerID": F.col("OrderID"), "ProductID": F.col("OrderLineID")})
+    lines, plans, number = star.typed_lines(raw), [], star.offset_results
+    monkeypatch.setattr(star, "offset_results", lambda df, n: plans.append(df._jdf.queryExecution().executedPlan().toString()) or number(df, n))
+    star.fact_sales(lines, star.dim_customers(lines), star.dim_products(lines))
+    joins = re.findall(r"(\w+Join) \[(?:customer|product)_id", plans[0])
+    assert joins == ["SortMergeJoin"] * 2
+
+
 def test_lists_of_keys_are_made_once_per_line(spark):
     lines = star.typed_lines(made_up_lines(spark))
     dated = gold.with_delivery(lines)
