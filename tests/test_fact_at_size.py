@@ -91,6 +91,14 @@ def test_repeated_and_missing_keys_are_found_by_blocks(spark):
         assert Counter((r.key_value, r.n) for r in found) == Counter([(None, 2), (-1, 2), (64, 3)])
     assert checks._unsound_blocks(spark.range(1000), "id").count() == 0
     assert checks.primary_key_violations(spark.range(1000), "id", "t").count() == 0
+    for missing in (0, 63, 64, 255, 256):  # one key of a block stands for another
+        keys = spark.range(512).selectExpr(f"if(id = {missing}, 200, id) as k")
+        assert [(r.key_value, r.n) for r in checks.primary_key_violations(keys, "k", "t").collect()] == [(200, 2)]
+
+
+def test_sound_keys_are_read_once(spark):
+    found = checks.primary_key_violations(spark.range(1000), "id", "t")
+    assert "Range" not in found._jdf.queryExecution().optimizedPlan().toString() and found.columns == ["table_name", "key_value", "n"]
 
 
 def test_absent_keys_are_found_without_shuffling_the_fact(spark):
