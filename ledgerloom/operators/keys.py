silver_primary_key_check, fact_sales: number and deal out lines in one shuffle

Symptom: Building the fact shuffled all lines twice after they had met their keys, and checking its keys then compared many small parts of blocks.
Evidence: One shuffle brought the lines of a written part together for a running sum, a second one dealt them out singly. So neighbouring keys were made in different tasks.
Fix: Lines are dealt out in groups of 64 neighbours. A running sum within each group and a small table of where groups begin give the same keys. Tasks get at most about a million lines.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2012 -> 1689 s, shuffle 3.69 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.91 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 15730 -> 13092 s, shuffle 27.33 -> 12.69 GB, spill 40.16 -> 0.21 GB, read 5.89 -> 5.48 GB, longest task 86 -> 67 s, peak JVM execution memory of a task 1174 -> 976 MB.

@@ -21,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.partitioning import target_partitions
+from ledgerloom.operators.partitioning import deal_by_rows
 from ledgerloom.sources.storage import scratch_table
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the position in the low 33 bits
+_GROUP_BITS = 6  # 64 neighbouring rows of a partition stay together when they are dealt out
 
 
 def _tagged(df: DataFrame, label: str) -> DataFrame:
@@ -77,14 +78,17 @@ def offset_results(rows: DataFrame, n_results: str, name: str = "offset") -> Dat
     Keys offset+1 .. offset+n are then free for the results of each row, and all
     keys together have no gaps.  The rows are written once, which fixes their
     order, and come back dealt evenly over enough tasks for a join that fans
-    them out.
+    them out.  Neighbours mostly stay together, so a task's keys do, too.
     """
-    tagged = _tagged(rows, "offsets")
+    tagged = _tagged(rows, "offsets").withColumn("__group", F.shiftrightunsigned("__tag", _GROUP_BITS))
     parts = _before_each_part(tagged, F.col(n_results))
-    earlier = Window.partitionBy("__part").orderBy("__tag").rowsBetween(Window.unboundedPreceding, -1)
-    within = F.coalesce(F.sum(n_results).over(earlier), F.lit(0))
-    placed = tagged.withColumn(name, within).join(F.broadcast(parts), "__part")
-    placed = placed.withColumn(name, F.col(name) + F.col("__before"))
-    # Dealt by a number that no two rows share: as even as in turn, which would have Spark sort whole rows first.
-    placed = placed.repartition(max(target_partitions(rows), tagged.rdd.getNumPartitions()), "__tag")
-    return placed.drop("__part", "__tag", "__before")
+    groups = tagged.groupBy("__part", "__group").agg(F.sum(n_results).alias("__n"))
+    earlier = Window.partitionBy("__part").orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("__within", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).join(F.broadcast(parts), "__part")
+    groups = groups.select("__group", (F.col("__before") + F.col("__within")).alias("__start"))
+    # Groups are many and short, so dealing them out whole is as even as dealing out rows.  One shuffle serves this, the
+    # running sum and the join.
+    dealt = deal_by_rows(tagged, "__group", rows_per_task=1_000_000)
+    earlier = Window.partitionBy("__group").orderBy("__tag").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt.withColumn("__ahead", F.coalesce(F.sum(n_results).over(earlier), F.lit(0))).join(groups, "__group")
+    return placed.withColumn(name, F.col("__start") + F.col("__ahead")).select(*rows.columns, name)

@@ -6,11 +6,12 @@ import os
 import re
 import tempfile
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import checks
-from ledgerloom.operators.keys import assign_surrogate_keys, key_runs, keys_of_runs
+from ledgerloom.operators.keys import assign_surrogate_keys, key_runs, keys_of_runs, offset_results
 from ledgerloom.operators.partitioning import deal_by_rows
 from ledgerloom.plans import gold, reports, star, warehouse
 from ledgerloom.schemas import SALES_COLUMNS
@@ -66,6 +67,17 @@ def test_keys_of_an_id_follow_one_another(spark):
     assert {r.owner: sorted(r["keys"]) for r in key_runs(apart, "owner", "k").select("owner", keys_of_runs("k_runs").alias("keys")).collect()} == {1: [5, 6, 9], 2: [7]}
 
 
+def test_neighbours_get_their_offsets_in_one_task(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "if(id % 10 = 0, null, id % 3) as n")
+    found = offset_results(rows, "n").withColumn("task", F.spark_partition_id()).orderBy("id").collect()
+    ahead = 0
+    for r in found:
+        assert r.offset == ahead
+        ahead += r.n or 0
+    assert len(found) == 1000 and sum(a.task != b.task for a, b in pairwise(found)) < 20
+    assert offset_results(rows.limit(0), "n").count() == 0
+
+
 def test_the_written_fact_needs_little_space_for_its_keys(spark):
     runs = RunStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "silver"))
     lookup = spark.createDataFrame([], "country string, cca2 string, region string")
