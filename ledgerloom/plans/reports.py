@@ -16,14 +16,14 @@ distinct keys, not to report rows.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.segments import days_to_deliver, delivery_status
 from ledgerloom.operators.joins import FACT_LOOKUP_ROWS, broadcast_if_small
-from ledgerloom.operators.partitioning import deal_by_rows
+from ledgerloom.operators.partitioning import deal_by_key, deal_by_rows
 from ledgerloom.plans.gold import DEFAULT_REPORT_DATE, gold_customers, gold_products
 from ledgerloom.plans.star import contact_tuples, distinct_spellings
 from ledgerloom.sources.storage import scratch_table
@@ -98,7 +98,7 @@ def weighted(sales: Sales, line_keys: list[str], cust_attrs: list[str], prod_att
     if sales.product_key == "product_key":
         return _weighted_fact_rows(sales, facts, line_keys, cust_attrs, prod_attrs, totals, contacts)
     keys = (sales.customer_key, sales.product_key, *line_keys)
-    if "order_id" in line_keys:  # nearly as many groups as lines
+    if "order_id" in line_keys and "part" not in line_keys:  # nearly as many groups as lines; with parts, they are dealt out already
         facts = deal_by_rows(facts, *keys)
     cube = facts.groupBy(*keys).agg(*totals)
     cw = broadcast_if_small(customer_weights(sales, cust_attrs, contacts))
@@ -153,13 +153,20 @@ def revenue_by_country_month(sales: Sales) -> DataFrame:
 
 def sales_by_segment(sales: Sales) -> DataFrame:
     """Lines, distinct orders, revenue and revenue share per age group, gender and brand tier."""
-    rows = weighted(sales, ["order_id"], ["age_group", "gender"], ["brand_tier"], {
+    segment = ["age_group", "gender", "brand_tier"]
+    # An order is in many segments.  Where its lines are in one task, it is counted for each there.  Rows of the keyed
+    # fact are too many to be dealt out; they are grouped first.
+    keyed = sales.product_key == "product_key"
+    facts = sales.facts.withColumn("part", F.lit(None).cast("bigint")) if keyed else deal_by_key(sales.facts, "order_id", "customer_id", "product_id")
+    rows = weighted(replace(sales, facts=facts), ["order_id", "part"], segment[:2], segment[2:], {
         "n": F.count("*"), "revenue": F.sum("line_amount"),
     })
-    seg = rows.groupBy("age_group", "gender", "brand_tier").agg(
-        _scaled_sum("n").alias("n_lines"),
-        F.countDistinct("order_id").alias("n_orders"),
-        _scaled_sum("revenue", MONEY).alias("revenue"),
+    orders = rows.groupBy("order_id", "part", *segment).agg(_scaled_sum("n").alias("n"), _scaled_sum("revenue").alias("revenue"))
+    whole = F.col("part").isNull()
+    seg = orders.groupBy(*segment).agg(
+        F.sum("n").alias("n_lines"),
+        (F.count(F.when(whole, F.col("order_id"))) + F.countDistinct(F.when(~whole, F.col("order_id")))).alias("n_orders"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
     )
     total = F.sum("revenue").over(Window.partitionBy(F.lit(1)))
     return seg.select("*", (F.col("revenue").cast("double") / total.cast("double")).alias("share"))

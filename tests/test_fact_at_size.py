@@ -6,13 +6,14 @@ import os
 import re
 import tempfile
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import checks
 from ledgerloom.operators.keys import assign_surrogate_keys, key_runs, keys_of_runs, offset_results
-from ledgerloom.operators.partitioning import deal_by_rows
+from ledgerloom.operators.partitioning import deal_by_key, deal_by_rows
 from ledgerloom.plans import gold, reports, star, warehouse
 from ledgerloom.schemas import SALES_COLUMNS
 from ledgerloom.sources.storage import RunStore
@@ -124,3 +125,33 @@ def test_absent_keys_are_found_without_shuffling_the_fact(spark):
 def test_tasks_are_sized_by_rows(spark):
     dealt = deal_by_rows(spark.range(50_000), "id", rows_per_task=500)
     assert dealt.rdd.getNumPartitions() >= 100 and dealt.count() == 50_000
+
+
+def test_rows_of_a_key_meet_in_one_task_unless_they_fill_it(spark):
+    rows = spark.range(3000).selectExpr("case when id < 1000 then -1 when id < 2000 then null else id div 4 end as k", "id")
+    dealt = deal_by_key(rows, "k", "id", rows_per_task=100).withColumn("task", F.spark_partition_id())
+    found = dealt.groupBy("k").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"), F.count_distinct("part").alias("parts")).collect()
+    assert Counter((r.n, r.parts) for r in found) == Counter({(4, 0): 250, (1000, 10): 2})
+    assert all(r.tasks == 1 if r.n == 4 else r.tasks > 4 for r in found)
+    assert deal_by_key(rows.limit(0), "k", "id").count() == 0
+
+
+def test_orders_are_counted_where_their_lines_are(spark, monkeypatch):
+    # Made-up lines: order 0 has half of them and many customers, others have no order, customers have two genders.
+    raw = made_up_lines(spark).withColumns({
+        "OrderID": F.expr("case when OrderLineID % 2 = 0 then '0' when OrderLineID % 5 = 0 then null else string(OrderLineID div 6) end"),
+        "CustomerID": F.expr("string(OrderLineID % 9)"), "ProductID": F.expr("string(OrderLineID % 4)"),
+        "Gender": F.expr("if(OrderLineID % 7 < 3, 'f', null)"), "Brand": F.expr("if(OrderLineID % 4 = 1, 'Apple', 'other')"),
+        "LineAmount": F.expr("if(OrderLineID % 11 = 0, 'bad', '1.50')"),
+    })
+    lines, lookup = star.typed_lines(raw.unionAll(raw.limit(20))), spark.createDataFrame([], "country string, cca2 string, region string")
+    segment = ["age_group", "gender", "brand_tier"]
+    master = gold.master_sales_from_lines(lines, star.distinct_spellings(lines), lookup)
+    wanted = master.groupBy(*segment).agg(F.count("*"), F.count_distinct("order_id"), F.sum("line_amount").cast(reports.MONEY))
+    wanted = Counter(map(tuple, wanted.collect()))
+    for rows in (3, 100_000):
+        monkeypatch.setattr(reports, "deal_by_key", partial(deal_by_key, rows_per_task=rows))
+        found = reports.sales_by_segment(reports.sales_from_lines(lines, lookup))
+        assert Counter(tuple(r)[:-1] for r in found.collect()) == wanted
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^()]*gender#\d+, brand_tier#\d+, order_id#", plan)
