op13_token_counts: merge each piece once to see which pieces may meet

Symptom: Counting tokens spent most of its Python time on compiling transitions, not on reading texts.
Evidence: In a profile over 20 MB of documents, a third of the time went into merging the characters of two pieces anew for each pair.
Fix: The merges of a piece are found once and kept. For a pair, the two lists are followed side by side until a merge across the edge would come first. Half as many pairs are kept in memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 332 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3842 -> 2065 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 101 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 223 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -57,7 +57,7 @@ class TokenCounter:
         self.letters = ["", "", "", "", *sorted({c for piece in self.scores for c in piece})]
         self.letter_of = np.repeat(np.arange(4, dtype=np.int16), np.diff([0, 0x80, 0x800, 0x10000, _CODE_POINTS]))
         self.letter_of[[ord(c) for c in self.letters[4:]]] = np.arange(4, len(self.letters))
-        self.survives = lru_cache(1 << 18)(self._survives)
+        self.survives, self.merges = lru_cache(1 << 17)(self._survives), lru_cache(1 << 15)(self._merges)
         self._forget()
 
     def _forget(self) -> None:
@@ -162,13 +162,40 @@ class TokenCounter:
         return (*still, ("", token, 0)), change
 
     def _survives(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best pair first, ends in these two."""
-        parts = [*left, *right]
+        """Whether merging the characters of both, best pair first, ends in these two.
+
+        Each side merges as it does alone, until a pair across the edge is the best.
+        """
+        if not left:
+            return bool(self.merges(right))
+        if not (self.merges(left) and self.merges(right)):
+            return False
+        ours, theirs = iter(self.merges(left)), iter(self.merges(right))
+        (a, _, last), (b, first, _) = next(ours), next(theirs)
+        while True:
+            across = self.scores.get(last + first, -np.inf)
+            if across > a and across >= b:  # of equal pairs, the first one is merged
+                return False
+            if a == b == -np.inf:
+                return True
+            if a >= b:
+                a, _, last = next(ours)
+            else:
+                b, first, _ = next(theirs)
+
+    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """The score of each merge that makes ``piece`` of its characters, with the first and last part before it.
+
+        At the end stands the whole piece, with nothing left to merge.  The list is
+        empty if other pieces come out.
+        """
+        parts, steps = [*piece], []
         while True:
             pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
             best = max(pairs, default=-np.inf)
+            steps.append((best, parts[0], parts[-1]))
             if best == -np.inf:
-                return parts == [p for p in (left, right) if p]
+                return steps if len(parts) == 1 else []
             k = pairs.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import sentencepiece
@@ -44,6 +45,24 @@ def test_long_runs_are_put_together_from_chunks(counter, library):
         assert counter.count([run, "x " + run + " y"]).tolist() == [len(library.encode(t)) for t in (run, "x " + run + " y")]
 
 
+def test_pieces_survive_as_if_both_were_merged_in_one(counter):
+    r = random.Random(7)
+    for _ in range(60):  # made-up pieces, many with equal scores
+        pieces = {"".join(r.choice("ab") for _ in range(r.randrange(2, 6))) for _ in range(12)}
+        made_up = object.__new__(TokenCounter)
+        made_up.scores = dict.fromkeys("ab", 0.0) | {piece: -float(r.randrange(6)) for piece in pieces}
+        made_up.merges = made_up._merges
+        for left in ("", *made_up.scores):
+            for right in made_up.scores:
+                parts = [*left, *right]
+                while best := max(((made_up.scores[a + b], -k) for k, (a, b) in enumerate(pairwise(parts)) if a + b in made_up.scores), default=None):
+                    parts[-best[1] : 2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
+                assert made_up._survives(left, right) == (parts == [p for p in (left, right) if p])
+    counter.count(made_up_texts())
+    merged = counter.merges.cache_info()
+    assert 0 < 5 * merged.misses < merged.hits  # each piece once, not once for each pair
+
+
 def test_counts_stay_right_when_transitions_are_forgotten(counter, library, monkeypatch):
     monkeypatch.setattr("ledgerloom.llm.token_counts._MOST_TRANSITIONS", 10)
     for text in made_up_texts()[:20]:
