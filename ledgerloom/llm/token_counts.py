op13_token_counts: copy the arrays of transitions once per slice of texts

Symptom: A third of the Python time for compiling transitions went into storing them.
Evidence: In a profile over 20 MB of documents, three arrays of up to 360,000 transitions were copied 2,011 times, once for nearly every character position with something new. After each copy, all characters of the step were looked up again.
Fix: New transitions are kept aside in a dict of at most about 32,000 and put into the arrays together, before the next slice of texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 531 -> 332 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3842 -> 2065 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 101 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 223 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,6 +34,7 @@ from ledgerloom.llm.words import by_batches, slices
 _BLANK = "▁"  # stands for a blank in pieces
 _CHUNK = 64  # characters
 _MOST_TRANSITIONS = 1 << 20  # kept from one slice of texts to the next
+_MOST_RECENT = 1 << 15  # of these, not yet in the arrays
 _CODE_POINTS = 0x110000
 
 State = tuple[tuple[str, str, int], ...]
@@ -65,9 +66,11 @@ class TokenCounter:
         # Transitions in order of state and letter; the last one is never met.
         self.keys = np.array([np.iinfo(np.int64).max])
         self.targets, self.emitted = np.zeros(1, np.int32), np.zeros(1, np.int32)
+        self.recent: dict[int, tuple[int, int]] = {}  # not yet in the arrays
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text, as the library encodes it without begin and end."""
+        self._take_over_recent()
         if len(self.keys) > _MOST_TRANSITIONS:
             self._forget()
         texts = self.library.normalize(texts)
@@ -123,28 +126,41 @@ class TokenCounter:
         for k, n in enumerate(active.tolist()):
             keys = state[:n] * len(self.letters) + letters[start[:n] + k]
             at = np.searchsorted(self.keys, keys)
+            targets, emitted = self.targets[at], self.emitted[at]
             new = self.keys[at] != keys
             if new.any():
-                self._compile(np.unique(keys[new]))
-                at = np.searchsorted(self.keys, keys)
-            state[:n] = self.targets[at]
-            tokens[:n] += self.emitted[at]
+                targets[new], emitted[new] = self._look_up_recent(keys[new])
+            state[:n] = targets
+            tokens[:n] += emitted
         back = np.argsort(order)
         return state[back], tokens[back]
 
-    def _compile(self, keys: np.ndarray) -> None:
-        found = []
-        for key in keys.tolist():
-            state, letter = divmod(key, len(self.letters))
-            target, emitted = (_FRESH, letter + 1) if letter < 4 else self._follow(self.states[state], self.letters[letter])
-            number = self.numbers.setdefault(target, len(self.states))
-            if number == len(self.states):
-                self.states.append(target)
-            found.append((number, emitted))
-        at = np.searchsorted(self.keys, keys)
-        targets, emitted = np.array(found).T
-        self.keys = np.insert(self.keys, at, keys)
-        self.targets, self.emitted = np.insert(self.targets, at, targets), np.insert(self.emitted, at, emitted)
+    def _look_up_recent(self, keys: np.ndarray) -> np.ndarray:
+        """Targets and emitted tokens of transitions that are not in the arrays; new ones are compiled."""
+        keys, place = np.unique(keys, return_inverse=True)
+        found = np.array([self.recent.get(key) or self._compile(key) for key in keys.tolist()])[place]
+        if len(self.recent) > _MOST_RECENT:
+            self._take_over_recent()
+        return found.T
+
+    def _compile(self, key: int) -> tuple[int, int]:
+        state, letter = divmod(key, len(self.letters))
+        target, emitted = (_FRESH, letter + 1) if letter < 4 else self._follow(self.states[state], self.letters[letter])
+        number = self.numbers.setdefault(target, len(self.states))
+        if number == len(self.states):
+            self.states.append(target)
+        found = self.recent[key] = number, emitted
+        return found
+
+    def _take_over_recent(self) -> None:
+        """Put recent transitions into the arrays, all at once, as each time copies the arrays."""
+        if self.recent:
+            keys = np.array(sorted(self.recent))
+            at = np.searchsorted(self.keys, keys)
+            targets, emitted = np.array([self.recent[key] for key in keys.tolist()]).T
+            self.keys = np.insert(self.keys, at, keys)
+            self.targets, self.emitted = np.insert(self.targets, at, targets), np.insert(self.emitted, at, emitted)
+            self.recent = {}
 
     def _follow(self, state: State, letter: str) -> tuple[State, int]:
         """The state after ``letter`` and the change in the number of tokens.

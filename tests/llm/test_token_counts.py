@@ -69,6 +69,20 @@ def test_counts_stay_right_when_transitions_are_forgotten(counter, library, monk
         assert counter.count([text]).tolist() == [len(library.encode(text))]
 
 
+def test_new_transitions_are_put_into_the_arrays_together(library, monkeypatch):
+    with open(MODEL, "rb") as file:
+        counter = TokenCounter(file.read())
+    texts = made_up_texts()
+    expected = [len(ids) for ids in library.encode(texts)]
+    arrays = counter.keys
+    assert counter.count(texts).tolist() == expected
+    assert counter.keys is arrays and len(counter.recent) > 1000  # not copied for each character
+    assert counter.count(texts).tolist() == expected and not counter.recent and (counter.keys[1:] > counter.keys[:-1]).all()
+    counter._forget()
+    monkeypatch.setattr("ledgerloom.llm.token_counts._MOST_RECENT", 50)
+    assert counter.count(texts).tolist() == expected and len(counter.recent) <= 50
+
+
 def test_documents_with_nulls_repeats_and_other_columns(spark, library):
     long = "several words and more " * 9000
     rows = [(1, None, "x"), (2, "", "x"), (3, "two words", "x"), (3, "two words", "x"), (None, "é", None), (4, long, "x")]
