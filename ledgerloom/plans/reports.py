@@ -89,7 +89,8 @@ def weighted(sales: Sales, line_keys: list[str], cust_attrs: list[str], prod_att
     Returns one row per (aggregate, customer attribute value, product attribute
     value) with the ``measures`` and ``w`` = the number of report rows each
     aggregated fact stands for.  ``where`` filters facts, never the dimensions,
-    which are always built from all lines.
+    which are always built from all lines.  Lines that are dealt out in parts
+    already (``part`` in ``line_keys``) stay single, with measures of each line.
     """
     facts = sales.facts.withColumn("month", F.trunc("order_date", "month"))
     if where is not None:
@@ -98,9 +99,12 @@ def weighted(sales: Sales, line_keys: list[str], cust_attrs: list[str], prod_att
     if sales.product_key == "product_key":
         return _weighted_fact_rows(sales, facts, line_keys, cust_attrs, prod_attrs, totals, contacts)
     keys = (sales.customer_key, sales.product_key, *line_keys)
-    if "order_id" in line_keys and "part" not in line_keys:  # nearly as many groups as lines; with parts, they are dealt out already
-        facts = deal_by_rows(facts, *keys)
-    cube = facts.groupBy(*keys).agg(*totals)
+    if "part" in line_keys:
+        cube = facts.select(*keys, *totals)
+    else:
+        if "order_id" in line_keys:  # nearly as many groups as lines
+            facts = deal_by_rows(facts, *keys)
+        cube = facts.groupBy(*keys).agg(*totals)
     cw = broadcast_if_small(customer_weights(sales, cust_attrs, contacts))
     pw = broadcast_if_small(sales.products.groupBy(sales.product_key, *prod_attrs).agg(F.count("*").alias("w_p")))
     return (
@@ -154,13 +158,11 @@ def revenue_by_country_month(sales: Sales) -> DataFrame:
 def sales_by_segment(sales: Sales) -> DataFrame:
     """Lines, distinct orders, revenue and revenue share per age group, gender and brand tier."""
     segment = ["age_group", "gender", "brand_tier"]
-    # An order is in many segments.  Where its lines are in one task, it is counted for each there.  Rows of the keyed
-    # fact are too many to be dealt out; they are grouped first.
-    keyed = sales.product_key == "product_key"
-    facts = sales.facts.withColumn("part", F.lit(None).cast("bigint")) if keyed else deal_by_key(sales.facts, "order_id", "customer_id", "product_id")
-    rows = weighted(replace(sales, facts=facts), ["order_id", "part"], segment[:2], segment[2:], {
-        "n": F.count("*"), "revenue": F.sum("line_amount"),
-    })
+    if sales.product_key == "product_key":  # too many rows to be dealt out before they are grouped
+        facts, n, revenue = sales.facts.withColumn("part", F.lit(None).cast("bigint")), F.count("*"), F.sum("line_amount")
+    else:  # an order is in many segments; where its lines are in one task, it is counted for each there
+        facts, n, revenue = deal_by_key(sales.facts, "order_id", "customer_id", "product_id"), F.lit(1), F.col("line_amount")
+    rows = weighted(replace(sales, facts=facts), ["order_id", "part"], segment[:2], segment[2:], {"n": n, "revenue": revenue})
     orders = rows.groupBy("order_id", "part", *segment).agg(_scaled_sum("n").alias("n"), _scaled_sum("revenue").alias("revenue"))
     whole = F.col("part").isNull()
     seg = orders.groupBy(*segment).agg(

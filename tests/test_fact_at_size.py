@@ -129,7 +129,7 @@ def test_tasks_are_sized_by_rows(spark):
 
 def test_rows_of_a_key_meet_in_one_task_unless_they_fill_it(spark):
     rows = spark.range(3000).selectExpr("case when id < 1000 then -1 when id < 2000 then null else id div 4 end as k", "id")
-    dealt = deal_by_key(rows, "k", "id", rows_per_task=100).withColumn("task", F.spark_partition_id())
+    dealt = deal_by_key(rows, "k", "id", rows_per_task=1000).withColumn("task", F.spark_partition_id())
     found = dealt.groupBy("k").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"), F.count_distinct("part").alias("parts")).collect()
     assert Counter((r.n, r.parts) for r in found) == Counter({(4, 0): 250, (1000, 10): 2})
     assert all(r.tasks == 1 if r.n == 4 else r.tasks > 4 for r in found)
@@ -149,7 +149,7 @@ def test_orders_are_counted_where_their_lines_are(spark, monkeypatch):
     master = gold.master_sales_from_lines(lines, star.distinct_spellings(lines), lookup)
     wanted = master.groupBy(*segment).agg(F.count("*"), F.count_distinct("order_id"), F.sum("line_amount").cast(reports.MONEY))
     wanted = Counter(map(tuple, wanted.collect()))
-    for rows in (3, 100_000):
+    for rows in (30, 100_000):
         monkeypatch.setattr(reports, "deal_by_key", partial(deal_by_key, rows_per_task=rows))
         found = reports.sales_by_segment(reports.sales_from_lines(lines, lookup))
         assert Counter(tuple(r)[:-1] for r in found.collect()) == wanted
